@@ -1,6 +1,6 @@
 """Shared inputs of the jobs: table loading and the standard rating/genre pairs.
 
-The ``duck_*`` helpers build fragments of the reference SQL that each job keeps
+The ``duck_*`` helpers build fragments of the DuckDB restatements that each job keeps
 beside its code; those queries restate the job's result in DuckDB SQL over the
 same tables and serve as independent checks in the tests.
 """
