@@ -78,10 +78,13 @@ def genre_top_raters(ratings: DataFrame, genres: DataFrame, movies: DataFrame) -
     pairs are then joined to movies. Favourite and worst break rating ties toward
     higher popularity (NULL lowest), then lower movie_id.
     """
-    pairs = genre_pairs(ratings, genres)
-    counts = pairs.groupBy("genre", "user_id").agg(F.count(F.lit(1)).alias("n_ratings"))
+    counts = genre_pairs(ratings, genres).groupBy("genre", "user_id").agg(F.count(F.lit(1)).alias("n_ratings"))
     winners = top_rows_with_ties(counts, "genre", "n_ratings")
-    winner_pairs = pairs.join(winners.select("genre", "user_id"), ["genre", "user_id"], "left_semi")
+    # Second pass over the log, restricted to the winning users before any join.
+    winner_users = winners.select("user_id").distinct()
+    mine = rated(ratings).select("user_id", "movie_id", "rating").join(winner_users, "user_id", "left_semi")
+    winner_pairs = (mine.join(labelled(genres), "movie_id")
+                    .join(winners.select("genre", "user_id"), ["genre", "user_id"], "left_semi"))
     cand = winner_pairs.join(movies.select("movie_id", "title", "popularity"), "movie_id")
 
     def pick(score):

@@ -45,3 +45,13 @@ def write_sorted_parquet(df: DataFrame, path: str, order_by, num_partitions: int
                else df.repartitionByRange(*order_by))
     ordered.sortWithinPartitions(*order_by).write.mode(mode).parquet(path)
     return path
+
+
+def write_extract(df: DataFrame, path: str, n: int, order_by, fmt: str = "csv",
+                  mode: str = "errorifexists") -> str:
+    """Save the first ``n`` rows under a total order as a new table.
+
+    ``orderBy().limit(n)`` keeps a top-``n`` heap per task, so only ``n`` rows per
+    task are merged and no rows pass through the driver.
+    """
+    return write_result(df.orderBy(*order_by).limit(n).coalesce(1), path, fmt, mode)

@@ -90,3 +90,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
 
 def read_tables(spark: SparkSession, data_dir: str, names, fmt: str = "parquet") -> list[DataFrame]:
     return [read_table(spark, data_dir, n, fmt) for n in names]
+
+
+def convert_table(spark: SparkSession, data_dir: str, out_dir: str, name: str, src_fmt: str = "csv",
+                  dst_fmt: str = "parquet", mode: str = "errorifexists") -> str:
+    """Convert one catalogue table between headerless CSV and Parquet, keeping the
+    declared schema, e.g. a CSV landing folder to a Parquet copy."""
+    from reelstat.sources.sinks import write_result
+
+    df = read_table(spark, data_dir, name, src_fmt)
+    return write_result(df, table_path(out_dir, name, dst_fmt), dst_fmt, mode)

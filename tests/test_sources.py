@@ -145,3 +145,21 @@ def test_route_ratings_counts(spark, sf_small, scratch):
     assert spark.read.parquet(os.path.join(scratch, "clean")).count() == counts[None]
     assert spark.read.parquet(os.path.join(scratch, "quarantine")).count() == sum(
         v for k, v in counts.items() if k is not None)
+
+
+def test_convert_table_both_ways(spark, sf_small, scratch):
+    from reelstat.sources.tables import convert_table
+    convert_table(spark, sf_small, os.path.join(scratch, "csv"), "movie_genres", "parquet", "csv")
+    convert_table(spark, os.path.join(scratch, "csv"), os.path.join(scratch, "pq"), "movie_genres", "csv", "parquet")
+    back = read_table(spark, os.path.join(scratch, "pq"), "movie_genres")
+    original = read_table(spark, sf_small, "movie_genres")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, original.collect()), key=repr)
+
+
+def test_write_extract_takes_first_rows(spark, sf_small, scratch):
+    from reelstat.sources.sinks import write_extract
+    genres = read_table(spark, sf_small, "movie_genres")
+    path = write_extract(genres, os.path.join(scratch, "ex"), 7, [F.col("movie_id").desc(), F.col("genre")])
+    got = [int(r[0]) for r in spark.read.csv(path).collect()]
+    top = sorted((r.movie_id for r in genres.collect()), reverse=True)[:7]
+    assert got == top
