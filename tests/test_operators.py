@@ -10,7 +10,7 @@ from reelstat.operators.graph import bipartite_components, undirected_pagerank
 from reelstat.operators.joins import equi_join, hot_keys, salted_join
 from reelstat.operators.models import fit_baseline_biases
 from reelstat.operators.sessions import sessionize
-from reelstat.operators.similarity import minhash_candidates
+from reelstat.operators.similarity import jaccard_self_join
 
 
 def test_sessionize_matches_sequential_scan(spark):
@@ -119,8 +119,24 @@ def test_hot_keys_and_salted_join_plan(spark):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
-def test_minhash_finds_identical_and_skips_disjoint(spark):
-    rows = [(1, m) for m in range(10)] + [(2, m) for m in range(10)] + [(3, m) for m in range(100, 110)]
-    cand = minhash_candidates(spark.createDataFrame(rows, "user_id long, movie_id long"), "user_id", "movie_id",
-                              bands=10, rows=3)
-    assert [tuple(r) for r in cand.collect()] == [(1, 2)]
+def test_jaccard_self_join_matches_all_pairs(spark):
+    rnd = random.Random(9)
+    universe = list(range(40))
+    sets = {u: set(rnd.sample(universe, rnd.randrange(1, 12))) for u in range(60)}
+    for u in range(60, 70):  # near copies of earlier sets
+        base = set(sets[u - 60])
+        base.add(rnd.choice(universe))
+        sets[u] = base
+    rows = [(u, m) for u, ms in sets.items() for m in ms]
+    got = {(r.holder_a, r.holder_b): r.jaccard for r in jaccard_self_join(
+        spark.createDataFrame(rows, "user_id long, movie_id long"), "user_id", "movie_id", 0.5, 2).collect()}
+    expected = {}
+    for a in sets:
+        for b in sets:
+            if a < b and len(sets[a]) >= 2 and len(sets[b]) >= 2:
+                j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+                if j >= 0.5:
+                    expected[(a, b)] = j
+    assert got.keys() == expected.keys()
+    for k, v in expected.items():
+        assert got[k] == pytest.approx(v)

@@ -131,10 +131,9 @@ def test_similar_users_are_exact_and_complete(spark, sf_small):
             j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
             if j >= 0.5:
                 truth[(a, b)] = j
+    assert got.keys() == truth.keys()
     for pair, j in got.items():
-        assert j == pytest.approx(len(sets[pair[0]] & sets[pair[1]]) / len(sets[pair[0]] | sets[pair[1]]))
-        assert j >= 0.4
-    assert len(set(truth) & set(got)) >= 0.9 * len(truth)
+        assert j == pytest.approx(truth[pair])
 
 
 def test_holdout_model_beats_the_mean(spark, data_root):
