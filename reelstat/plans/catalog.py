@@ -75,12 +75,18 @@ def catalog_union_tagged(movies: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def movie_duplicate_ids_report(movies: DataFrame) -> DataFrame:
-    """Ids on two or more rows, their number of distinct versions (NULL equals NULL)."""
-    versions = movies.groupBy(*schemas.MOVIE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    return (versions.groupBy("movie_id")
-            .agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
-            .filter(F.col("n_rows") >= 2)
-            .withColumn("conflicting", F.col("n_versions") > 1))
+    """Ids on two or more rows, their number of distinct versions (NULL equals NULL).
+
+    Repeated ids are found from the id column alone; only their rows, a small
+    part of the catalogue, are then shuffled whole to compare versions.
+    """
+    repeated = (movies.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_rows"))
+                .filter(F.col("n_rows") >= 2))
+    versions = (movies.join(repeated.select("movie_id"), "movie_id", "left_semi")
+                .select(*schemas.MOVIE_COLUMNS).distinct().groupBy("movie_id")
+                .agg(F.count(F.lit(1)).alias("n_versions")))
+    return (repeated.join(versions, "movie_id")
+            .select("movie_id", "n_rows", "n_versions", (F.col("n_versions") > 1).alias("conflicting")))
 
 
 def latest_changes(updates: DataFrame) -> DataFrame:
