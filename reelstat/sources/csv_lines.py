@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from reelstat import schemas
 
-_QUOTED = r'"(?:[^"]|"")*"'
-_PLAIN = r'[^,"][^,]*'
+# Unrolled, possessive forms: runs of ordinary characters are matched by one
+# iterative loop, so a field of any length does not deepen the regex stack.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_PLAIN = r'[^,"][^,]*+'
 _FIELD = f"({_QUOTED}|{_PLAIN}|)"
 # Exactly eight comma-separated fields spanning the whole line.
 LINE_PATTERN = "^" + _FIELD + ("," + _FIELD) * 7 + r"\z"

@@ -163,3 +163,12 @@ def test_write_extract_takes_first_rows(spark, sf_small, scratch):
     got = [int(r[0]) for r in spark.read.csv(path).collect()]
     top = sorted((r.movie_id for r in genres.collect()), reverse=True)[:7]
     assert got == top
+
+
+def test_csv_line_parser_handles_very_long_fields(spark):
+    # Made-up line with a 200,000-character quoted summary holding doubled quotes.
+    summary = ('word, ""quoted"" ' * 12500)
+    line = f'1,T,"{summary}",2001-01-01,90,1,2,3'
+    df = spark.createDataFrame([(1, "f", line)], schemas.MOVIE_CSV_LINES)
+    row = parse_movie_lines(df).collect()[0]
+    assert row.reason is None and row.summary == summary.replace('""', '"')
