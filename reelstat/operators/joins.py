@@ -8,8 +8,8 @@ pin the plan:
 - ``broadcast``: ship the small side whole to every task; the large side is not
   shuffled. The small side is counted first (with a row limit, so the check
   stops early) and a side over the bound falls back to a shuffle join.
-- ``merge`` / ``shuffle_hash``: shuffle both sides by key (sort-merge or
-  shuffled hash join).
+- ``merge`` (also ``shuffle``) / ``shuffle_hash``: shuffle both sides by key
+  (sort-merge or shuffled hash join).
 - ``salted``: shuffle both sides, but split keys that hold a large share of the
   large side over several salt buckets, copying the small side's rows of those
   keys to each bucket, so no task receives a whole hot key.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-STRATEGIES = ("auto", "broadcast", "merge", "shuffle_hash", "salted")
+STRATEGIES = ("auto", "broadcast", "shuffle", "merge", "shuffle_hash", "salted")
 # A broadcast side is held in memory by every executor; cap it by rows.
 DEFAULT_MAX_BROADCAST_ROWS = 5_000_000
 DEFAULT_HOT_FRACTION = 0.01
@@ -115,6 +115,8 @@ def equi_join(left: DataFrame, right: DataFrame, on, how: str = "inner", strateg
     keys = _keys(on)
     if strategy == "auto":
         return left.join(right, keys, how)
+    if strategy == "shuffle":
+        strategy = "merge"
     if strategy == "broadcast":
         if fits_broadcast(right, max_broadcast_rows):
             return left.join(F.broadcast(right), keys, how)

@@ -13,6 +13,7 @@ from reelstat.plans.common import duck_release_day, load
 from reelstat.session import scratch_path
 from reelstat.sources.sinks import json_lines, write_json_lines, write_result
 from reelstat.sources.tables import name_columns, read_csv
+from reelstat.sources.versioned import read_versioned, write_versioned
 
 def release_order():
     """Release day newest first (NULL last), then title, then movie id."""
@@ -116,6 +117,17 @@ def apply_catalog_changes(movies: DataFrame, updates: DataFrame) -> DataFrame:
     return kept.unionByName(upserted)
 
 
+def merge_catalog_changes(spark: SparkSession, table: str, updates: DataFrame) -> int:
+    """Apply a change batch to the catalogue stored as versioned snapshots at
+    ``table`` and return the new snapshot number.
+
+    The merged table is written as a new snapshot, so an interrupted run leaves
+    the previous one current and a rerun starts from it; applying the same
+    batch again yields the same rows.
+    """
+    return write_versioned(apply_catalog_changes(read_versioned(spark, table), updates), table)
+
+
 def movies_csv_round_trip(spark: SparkSession, movies: DataFrame, path: str) -> DataFrame:
     """Write the catalogue as headerless CSV to a new folder and read it back typed."""
     write_result(movies.select(*schemas.MOVIE_COLUMNS), path, "csv")

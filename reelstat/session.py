@@ -73,3 +73,12 @@ def local_os_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return os.path.abspath(path)
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet to a new folder under the checkpoint folder and
+    read it back: the result has no lineage, survives lost executors, and the
+    data is computed once."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -144,3 +144,36 @@ def test_holdout_model_beats_the_mean(spark, data_root):
     base = test.agg(F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2))).collect()[0][0]
     assert result.n_test == test.count()
     assert result.rmse <= 0.97 * base
+
+
+def test_catalog_merge_in_place_is_idempotent_and_restartable(spark, sf_small, scratch):
+    from reelstat.sources.versioned import current_version, read_versioned, write_versioned
+    movies, updates = load(spark, sf_small, "movies", "movie_updates")
+    table = os.path.join(scratch, "catalog")
+    write_versioned(catalog.apply_catalog_changes(movies.limit(0), updates.limit(0)).unionByName(
+        movies.withColumn("updated_at", F.lit(None).cast("timestamp"))), table)
+    # A write that stopped before committing leaves a snapshot without _SUCCESS.
+    os.makedirs(os.path.join(table, "v=000000002.interrupted"))
+    assert catalog.merge_catalog_changes(spark, table, updates) == 2
+    first = sorted(map(tuple, read_versioned(spark, table).collect()), key=repr)
+    catalog.merge_catalog_changes(spark, table, updates)
+    assert current_version(spark, table) == 3
+    assert sorted(map(tuple, read_versioned(spark, table).collect()), key=repr) == first
+    expected = sorted(map(tuple, catalog.apply_catalog_changes(movies, updates).collect()), key=repr)
+    assert first == expected
+
+
+def test_positional_join_strategies_agree(spark, sf_small, scratch):
+    from reelstat.plans.joins import positional_text_join, save_positional_join
+    genres, ratings = load(spark, sf_small, "movie_genres", "ratings")
+    left, right = os.path.join(scratch, "l"), os.path.join(scratch, "r")
+    genres.select(F.concat_ws(",", F.coalesce(F.col("movie_id").cast("string"), F.lit("")),
+                              F.coalesce("genre", F.lit("")))).write.text(left)
+    ratings.select(F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit(""))
+                                      for c in ratings.columns])).write.text(right)
+    results = [sorted(map(repr, positional_text_join(spark, left, 0, right, 1, s).collect()))
+               for s in ("broadcast", "shuffle", "salted")]
+    assert results[0] == results[1] == results[2] and len(results[0]) > 0
+    out = save_positional_join(positional_text_join(spark, left, 0, right, 1, "broadcast"),
+                               os.path.join(scratch, "out"))
+    assert spark.read.text(out).count() == len(results[0])
