@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
-SECONDS_PER_HOUR = 3_600
 
 
 def _col(c) -> Column:
@@ -18,10 +17,6 @@ def utc_day(ts) -> Column:
     return F.date_from_unix_date(F.floor(_col(ts) / F.lit(SECONDS_PER_DAY)).cast("int"))
 
 
-def utc_month_start(ts) -> Column:
-    return F.trunc(utc_day(ts), "month")
-
-
 def utc_month_label(ts) -> Column:
     """``'YYYY-MM'`` of an epoch-second time in UTC."""
     return F.date_format(utc_day(ts), "yyyy-MM")
@@ -30,9 +25,3 @@ def utc_month_label(ts) -> Column:
 def month_index(day: Column) -> Column:
     """Months since 0000-01 of a date, for month arithmetic."""
     return F.year(day) * F.lit(12) + F.month(day) - F.lit(1)
-
-
-def hour_start(ts) -> Column:
-    """TIMESTAMP at the start of the UTC hour holding an epoch-second time."""
-    t = _col(ts)
-    return F.timestamp_seconds(t - F.pmod(t, F.lit(SECONDS_PER_HOUR)))

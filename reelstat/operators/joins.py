@@ -126,8 +126,3 @@ def equi_join(left: DataFrame, right: DataFrame, on, how: str = "inner", strateg
         return left.join(right.hint(strategy), keys, how)
     return salted_join(left, right, keys, how, buckets=salt_buckets, min_fraction=hot_fraction,
                        hint="merge")
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows, else return it unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df

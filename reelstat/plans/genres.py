@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.dates import release_year
-from reelstat.operators.aggregates import mean_of_means, percentage
-from reelstat.operators.ranking import top_k_per_group, top_rows_with_ties
+from reelstat.operators.aggregates import group_collect, mean_of_means, percentage
+from reelstat.operators.ranking import best_row, top_k_per_group, top_rows_with_ties
 from reelstat.plans.common import labelled, load, per_movie_rating_totals, rated
 
 
@@ -87,17 +87,14 @@ def genre_top_raters(ratings: DataFrame, genres: DataFrame, movies: DataFrame) -
                     .join(winners.select("genre", "user_id"), ["genre", "user_id"], "left_semi"))
     cand = winner_pairs.join(movies.select("movie_id", "title", "popularity"), "movie_id")
 
-    def pick(score):
-        return F.max(F.struct(score.alias("s"), F.col("popularity").alias("p"),
-                              (-F.col("movie_id")).alias("m"), F.col("title").alias("t"),
-                              F.col("rating").alias("r")))
-
-    extremes = cand.groupBy("genre", "user_id").agg(pick(F.col("rating")).alias("_f"),
-                                                    pick(-F.col("rating")).alias("_w"))
+    tie_break = [F.col("popularity"), -F.col("movie_id"), F.col("title")]
+    extremes = cand.groupBy("genre", "user_id").agg(
+        best_row([F.col("rating"), *tie_break], ["title", "rating"], "_f"),
+        best_row([-F.col("rating"), *tie_break], ["title", "rating"], "_w"))
     return (winners.join(extremes, ["genre", "user_id"])
             .select("genre", "user_id", "n_ratings",
-                    F.col("_f.t").alias("favorite_title"), F.col("_f.r").alias("favorite_rating"),
-                    F.col("_w.t").alias("worst_title"), F.col("_w.r").alias("worst_rating"))
+                    F.col("_f.title").alias("favorite_title"), F.col("_f.rating").alias("favorite_rating"),
+                    F.col("_w.title").alias("worst_title"), F.col("_w.rating").alias("worst_rating"))
             .orderBy("genre", "user_id"))
 
 
@@ -128,9 +125,8 @@ def movie_genre_lists(genres: DataFrame) -> DataFrame:
 
     One movie's labels are a handful of rows, so collecting them is bounded.
     """
-    return (genres.filter(F.col("movie_id").isNotNull()).groupBy("movie_id")
-            .agg(F.sort_array(F.collect_list("genre")).alias("genres"))
-            .select("movie_id", "genres", F.size("genres").alias("n_genres")))
+    lists = group_collect(genres.filter(F.col("movie_id").isNotNull()), "movie_id", "genre", "genres")
+    return lists.select("movie_id", "genres", F.size("genres").alias("n_genres"))
 
 
 def genre_label_audit(genres: DataFrame) -> DataFrame:

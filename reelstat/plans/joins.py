@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelstat.operators.joins import equi_join
 from reelstat.plans.common import load
 from reelstat.sources.sinks import write_json_lines, write_result
-from reelstat.sources.text import split_fields
+from reelstat.sources.text import read_delimited
 
 PAIR_COLUMNS = ["movie_id", "genre", "user_id", "rating", "rated_at"]
 AUTO_BROADCAST_MODES = ("enabled", "disabled")
@@ -73,8 +73,8 @@ def positional_text_join(spark: SparkSession, left_path: str, left_key: int, rig
     ``left`` and ``right`` hold each side's other fields in order.
     """
     def keyed(path, pos, side):
-        fields = split_fields(F.col("value"), ",")
-        return (spark.read.text(path)
+        fields = F.col("fields")
+        return (read_delimited(spark, path, ",")
                 .select(F.get(fields, pos).alias("key"),
                         F.filter(fields, lambda x, i: i != pos).alias(side))
                 .filter(F.col("key").isNotNull() & (F.col("key") != "")))

@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstat.operators.aggregates import percentage
-from reelstat.operators.ranking import top_rows_with_ties
+from reelstat.operators.aggregates import conditional_share
+from reelstat.operators.ranking import best_row, top_rows_with_ties
 from reelstat.plans.common import labelled, load, rated
 
 
@@ -23,8 +23,7 @@ def high_rater_share(ratings: DataFrame, threshold: float = 3.0) -> DataFrame:
     One row; NULL on empty input. Users with only NULL ratings count in the
     denominator.
     """
-    return user_means(ratings).agg(
-        percentage(F.count_if(F.col("mean_rating") > threshold), F.count(F.lit(1))).alias("percentage"))
+    return user_means(ratings).agg(conditional_share(F.col("mean_rating") > threshold).alias("percentage"))
 
 
 def high_rater_users(ratings: DataFrame, threshold: float = 3.0) -> DataFrame:
@@ -63,15 +62,15 @@ def user_best_worst_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user, best and worst rated movie; ties go to higher popularity (NULL
     lowest), then lower movie_id."""
     c = _rating_movie_candidates(ratings, movies)
-    pick = lambda score: F.max(F.struct(score.alias("s"), F.col("popularity").alias("p"),
-                                         (-F.col("movie_id")).alias("m"), F.col("title").alias("t"),
-                                         F.col("rating").alias("r")))
-    agg = c.groupBy("user_id").agg(pick(F.col("rating")).alias("_b"), pick(-F.col("rating")).alias("_w"))
+    tie_break = [F.col("popularity"), -F.col("movie_id"), F.col("title")]
+    payload = ["movie_id", "title", "rating"]
+    agg = c.groupBy("user_id").agg(best_row([F.col("rating"), *tie_break], payload, "_b"),
+                                   best_row([-F.col("rating"), *tie_break], payload, "_w"))
     return agg.select("user_id",
-                      (-F.col("_b.m")).alias("best_movie_id"), F.col("_b.t").alias("best_title"),
-                      F.col("_b.r").alias("best_rating"),
-                      (-F.col("_w.m")).alias("worst_movie_id"), F.col("_w.t").alias("worst_title"),
-                      F.col("_w.r").alias("worst_rating"))
+                      F.col("_b.movie_id").alias("best_movie_id"), F.col("_b.title").alias("best_title"),
+                      F.col("_b.rating").alias("best_rating"),
+                      F.col("_w.movie_id").alias("worst_movie_id"), F.col("_w.title").alias("worst_title"),
+                      F.col("_w.rating").alias("worst_rating"))
 
 
 def user_favorite_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:

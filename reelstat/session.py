@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,19 +61,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/reelstat/{name}/{uuid.uuid4().hex}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path
-
-
-def local_os_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be inspected with ``os``."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return os.path.abspath(path)
-
-
 def materialize(df, name: str):
     """Write ``df`` as Parquet to a new folder under the checkpoint folder and
     read it back: the result has no lineage, survives lost executors, and the

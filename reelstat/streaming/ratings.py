@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat import schemas
-from reelstat.functions.calendar import hour_start
 from reelstat.functions.ratings import invalid_reason, is_valid_event
 from reelstat.streaming.sources import run_until_caught_up
 
