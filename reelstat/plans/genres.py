@@ -9,9 +9,11 @@ is reduced by partial aggregation on every task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelstat.functions.calendar import utc_day
+from reelstat.functions.ratings import is_valid_event
 from reelstat.functions.dates import release_year
 from reelstat.operators.aggregates import group_collect, mean_of_means, percentage
 from reelstat.operators.ranking import best_row, top_k_per_group, top_rows_with_ties
@@ -141,6 +143,30 @@ def genre_label_audit(genres: DataFrame) -> DataFrame:
             .select("genre", "normalized", "n_rows", F.col("_pref.g").alias("preferred"), "variants"))
 
 
+def genre_rating_drift(ratings: DataFrame, genres: DataFrame) -> DataFrame:
+    """Per genre and UTC calendar quarter of rating time: rating pairs, mean rating,
+    and the change of the mean from the genre's previous quarter with ratings.
+
+    Valid events only. The log is reduced to one row per (movie, quarter) before
+    the genre join; the change is a window over one genre's quarters, which are
+    bounded by the time span.
+    """
+    valid = ratings.filter(is_valid_event())
+    quarter = F.date_format(F.trunc(utc_day("rated_at"), "quarter"), "yyyy-MM")
+    per_movie = (valid.groupBy("movie_id", quarter.alias("quarter"))
+                 .agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s")))
+    per_genre = (per_movie.join(labelled(genres), "movie_id")
+                 .groupBy("genre", "quarter").agg(F.sum("_n").alias("n_ratings"), F.sum("_s").alias("_s"))
+                 .withColumn("mean_rating", F.col("_s") / F.col("n_ratings")))
+    previous = F.lag("mean_rating").over(Window.partitionBy("genre").orderBy("quarter"))
+    return per_genre.select("genre", "quarter", "n_ratings", "mean_rating",
+                            (F.col("mean_rating") - previous).alias("change"))
+
+
+def genre_rating_drift_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return genre_rating_drift(*load(spark, data_dir, "ratings", "movie_genres", fmt=fmt))
+
+
 def genre_rating_summary_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     return genre_rating_summary(*load(spark, data_dir, "ratings", "movie_genres", fmt=fmt))
 
@@ -257,3 +283,15 @@ r AS (SELECT *, row_number() OVER (PARTITION BY normalized ORDER BY n_rows DESC,
 SELECT r.genre, r.normalized, r.n_rows, p.genre AS preferred, r.variants
 FROM r JOIN r AS p ON p.normalized = r.normalized AND p.rn = 1
 """
+
+GENRE_RATING_DRIFT_SQL = """
+WITH v AS (SELECT * FROM ratings WHERE movie_id IS NOT NULL
+             AND rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+             AND rated_at IS NOT NULL AND rated_at >= 0 AND rated_at < 10000000000),
+q AS (SELECT g.genre, strftime(date_trunc('quarter', make_timestamp(v.rated_at * 1000000)), '%Y-%m') AS quarter,
+             count(*) AS n_ratings, avg(v.rating) AS mean_rating
+      FROM v JOIN movie_genres g ON g.movie_id = v.movie_id WHERE g.genre IS NOT NULL GROUP BY 1, 2)
+SELECT genre, quarter, n_ratings, mean_rating,
+       mean_rating - lag(mean_rating) OVER (PARTITION BY genre ORDER BY quarter) AS change
+FROM q
+"""
