@@ -25,8 +25,8 @@ def test_unknown_format_is_refused(spark, sf_small):
 
 
 def test_csv_round_trip_is_lossless(spark, data_root, scratch):
-    odd = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
-    data_dir = odd if os.path.isdir(odd) else os.path.join(data_root, "sf0.001")
+    candidates = [os.path.join(data_root, "odd"), os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")]
+    data_dir = next((c for c in candidates if os.path.isdir(c)), os.path.join(data_root, "sf0.001"))
     movies = load(spark, data_dir, "movies")
     # Made-up rows that stress quoting: NULL, empty, blank, quotes, commas, newlines.
     extra = spark.createDataFrame([
