@@ -82,18 +82,18 @@ def genre_top_raters(ratings: DataFrame, genres: DataFrame, movies: DataFrame) -
     """
     counts = genre_pairs(ratings, genres).groupBy("genre", "user_id").agg(F.count(F.lit(1)).alias("n_ratings"))
     winners = top_rows_with_ties(counts, "genre", "n_ratings")
-    # Second pass over the log, restricted to the winning users before any join.
-    winner_users = winners.select("user_id").distinct()
-    mine = rated(ratings).select("user_id", "movie_id", "rating").join(winner_users, "user_id", "left_semi")
-    winner_pairs = (mine.join(labelled(genres), "movie_id")
-                    .join(winners.select("genre", "user_id"), ["genre", "user_id"], "left_semi"))
-    cand = winner_pairs.join(movies.select("movie_id", "title", "popularity"), "movie_id")
-
+    # Second pass over the log, restricted to the winning users before any join;
+    # the winners' counts ride along, so no join back is needed at the end.
+    mine = (rated(ratings).select("user_id", "movie_id", "rating")
+            .join(winners.select("user_id").distinct(), "user_id", "left_semi"))
+    cand = (mine.join(labelled(genres), "movie_id")
+            .join(winners, ["genre", "user_id"])
+            .join(movies.select("movie_id", "title", "popularity"), "movie_id"))
     tie_break = [F.col("popularity"), -F.col("movie_id"), F.col("title")]
-    extremes = cand.groupBy("genre", "user_id").agg(
+    extremes = cand.groupBy("genre", "user_id", "n_ratings").agg(
         best_row([F.col("rating"), *tie_break], ["title", "rating"], "_f"),
         best_row([-F.col("rating"), *tie_break], ["title", "rating"], "_w"))
-    return (winners.join(extremes, ["genre", "user_id"])
+    return (extremes
             .select("genre", "user_id", "n_ratings",
                     F.col("_f.title").alias("favorite_title"), F.col("_f.rating").alias("favorite_rating"),
                     F.col("_w.title").alias("worst_title"), F.col("_w.rating").alias("worst_rating"))
