@@ -87,8 +87,10 @@ def dedup_ratings(stream: DataFrame, out_path: str, checkpoint: str, watermark:
     equals NULL). Seen events live in the checkpoint's state store.
 
     Without ``watermark`` the state holds every distinct event ever seen, which is
-    exact. With one (e.g. ``"31 days"``), state older than the watermark is
-    dropped, bounding it by the lateness window; only events with a time can be
+    exact; run it with the RocksDB state store (see ``session.RECOMMENDED_CONF``)
+    so that state lives on local disk rather than in executor memory. With a
+    watermark (e.g. ``"31 days"``), state older than the watermark is dropped,
+    bounding it by the lateness window; only events with a time can be
     de-duplicated that way.
     """
     if watermark:
