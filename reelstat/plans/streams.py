@@ -4,6 +4,10 @@ return their final tables."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+from reelstat import schemas
 
 from reelstat.plans.common import load
 from reelstat.session import scratch_path
@@ -12,11 +16,19 @@ from reelstat.streaming import ratings as rating_stream
 from reelstat.streaming.sources import stream_table
 
 
+def _read_output(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a job's output folder; a stream that received no rows wrote no files."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def ratings_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "ratings_stream_ingest")
     stream = stream_table(spark, data_dir, "ratings", "ratings.parquet")
     rating_stream.ingest_ratings(stream, f"{out}/clean", f"{out}/quarantine", f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/clean")
+    return _read_output(spark, f"{out}/clean", schemas.RATINGS)
 
 
 def ratings_stream_genre_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,28 +36,32 @@ def ratings_stream_genre_counts_job(spark: SparkSession, data_dir: str) -> DataF
     stream = stream_table(spark, data_dir, "ratings", "ratings.parquet")
     rating_stream.publish_genre_counts(stream, load(spark, data_dir, "movie_genres"), f"{out}/totals",
                                        f"{out}/_checkpoint")
-    return rating_stream.read_genre_counts(spark, f"{out}/totals")
+    totals = _read_output(spark, f"{out}/totals", "genre string, n_ratings bigint, rating_sum double")
+    return rating_stream.genre_means(totals)
 
 
 def ratings_stream_hourly_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "ratings_stream_hourly_windows")
     stream = stream_table(spark, data_dir, "ratings", "ratings.parquet")
     rating_stream.publish_hourly_windows(stream, f"{out}/updates", f"{out}/_checkpoint")
-    return rating_stream.read_hourly_windows(spark, f"{out}/updates")
+    log = _read_output(spark, f"{out}/updates",
+                       "window_start timestamp, n_ratings bigint, rating_sum double, batch_id long")
+    return rating_stream.latest_window_values(log)
 
 
 def ratings_stream_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "ratings_stream_dedup")
     stream = stream_table(spark, data_dir, "ratings", "ratings.parquet")
     rating_stream.dedup_ratings(stream, f"{out}/distinct", f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/distinct")
+    return _read_output(spark, f"{out}/distinct", schemas.RATINGS)
 
 
 def movie_csv_stream_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "movie_csv_stream_load")
     lines = stream_table(spark, data_dir, "movie_csv_lines", "movie_csv_lines.parquet")
     catalog_stream.load_landed_movie_lines(lines, f"{out}/movies", f"{out}/quarantine", f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/movies")
+    return _read_output(spark, f"{out}/movies", T.StructType(
+        [T.StructField("line_id", T.LongType())] + schemas.MOVIES.fields))
 
 
 _VALID = """movie_id IS NOT NULL AND rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)

@@ -48,9 +48,13 @@ def publish_genre_counts(stream: DataFrame, genres: DataFrame, out_path: str, ch
                         checkpoint)
 
 
+def genre_means(totals: DataFrame) -> DataFrame:
+    """Published running totals as count and mean per genre."""
+    return totals.select("genre", "n_ratings", (F.col("rating_sum") / F.col("n_ratings")).alias("mean_rating"))
+
+
 def read_genre_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).select(
-        "genre", "n_ratings", (F.col("rating_sum") / F.col("n_ratings")).alias("mean_rating"))
+    return genre_means(spark.read.parquet(out_path))
 
 
 def hourly_windows(stream: DataFrame) -> DataFrame:
@@ -76,7 +80,11 @@ def publish_hourly_windows(stream: DataFrame, out_path: str, checkpoint: str) ->
 
 def read_hourly_windows(spark: SparkSession, out_path: str) -> DataFrame:
     """The latest update of each window: its final count and mean."""
-    log = spark.read.parquet(out_path)
+    return latest_window_values(spark.read.parquet(out_path))
+
+
+def latest_window_values(log: DataFrame) -> DataFrame:
+    """From the log of window updates, each window's latest count and mean."""
     latest = log.groupBy("window_start").agg(F.max(F.struct("batch_id", "n_ratings", "rating_sum")).alias("_l"))
     return latest.select("window_start", F.col("_l.n_ratings").alias("n_ratings"),
                          (F.col("_l.rating_sum") / F.col("_l.n_ratings")).alias("mean_rating"))
