@@ -177,3 +177,20 @@ def test_positional_join_strategies_agree(spark, sf_small, scratch):
     out = save_positional_join(positional_text_join(spark, left, 0, right, 1, "broadcast"),
                                os.path.join(scratch, "out"))
     assert spark.read.text(out).count() == len(results[0])
+
+
+def test_als_recommends_ten_unseen_movies(spark, sf_small):
+    ratings = load(spark, sf_small, "ratings")
+    recs = models.als_rating_recommendations(ratings).collect()
+    seen = {(r.user_id, r.movie_id) for r in models.training_pairs(ratings).collect()}
+    by_user = {}
+    for r in recs:
+        assert (r.user_id, r.movie_id) not in seen
+        by_user.setdefault(r.user_id, []).append(r)
+    assert by_user
+    for rows in by_user.values():
+        rows.sort(key=lambda r: r.rank)
+        assert [r.rank for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 10
+        assert all(a.score >= b.score for a, b in zip(rows, rows[1:]))
+    users = {r.user_id for r in models.training_pairs(ratings).select("user_id").distinct().collect()}
+    assert set(by_user) <= users
