@@ -140,3 +140,12 @@ def test_jaccard_self_join_matches_all_pairs(spark):
     assert got.keys() == expected.keys()
     for k, v in expected.items():
         assert got[k] == pytest.approx(v)
+
+
+def test_components_on_a_long_chain(spark):
+    # A path u0 - m0 - u1 - m1 - ... with decreasing movie ids along it.
+    n = 200
+    edges = [(u, n - u) for u in range(n)] + [(u + 1, n - u) for u in range(n - 1)]
+    left, right = bipartite_components(spark.createDataFrame(edges, "left long, right long"))
+    assert {r.component for r in right.collect()} == {1}
+    assert {r.component for r in left.collect()} == {1}
