@@ -1,8 +1,11 @@
 """Bounded-memory estimates: distinct counts with an exact path for small
-groups, and frequent items with an exact recount of the candidates."""
+groups, and frequent items from a sketch with an exact recount of the
+candidates."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,19 +33,23 @@ def distinct_count_estimate(df: DataFrame, keys, value: str, exact_below: int =
             .select(*keys, F.coalesce("_exact", "_est").cast("bigint").alias(alias)))
 
 
-def frequent_items(df: DataFrame, column: str, support: float) -> DataFrame:
+def frequent_items(df: DataFrame, column: str, support: float, max_tracked: int = 10_000) -> DataFrame:
     """Items holding at least ``support`` of the non-NULL rows, with exact counts.
 
-    ``freqItems`` keeps at most ``1 / support`` counters per task and returns a
-    superset of the frequent items; the candidates (a proven-bounded list) are
-    then recounted exactly in one filtered aggregate.
+    ``approx_top_k`` keeps one fixed-size frequent-items sketch per task
+    (``max_tracked`` counters, count error about ``3.5 / max_tracked`` of the
+    rows) and merges them like any partial aggregate. Every item with at least
+    ``support`` of the rows ranks among the top ``2 / support`` estimates, so
+    those candidates (a proven-bounded list) are recounted exactly in one
+    filtered aggregate.
     """
     present = df.filter(F.col(column).isNotNull()).select(column)
-    candidate_support = max(support * 0.5, 1e-4)
-    candidates = present.stat.freqItems([column], candidate_support).collect()[0][0]
-    total = present.count()
+    k = math.ceil(2.0 / support)
+    sketch = present.agg(F.expr(f"approx_top_k(`{column}`, {k}, {max_tracked})").alias("_top"),
+                         F.count(F.lit(1)).alias("_n")).collect()[0]
+    candidates = [row["item"] for row in (sketch["_top"] or [])]
     if not candidates:
         return present.limit(0).withColumn("count_est", F.lit(0).cast("bigint"))
-    counts = (present.filter(F.col(column).isin(list(candidates)))
+    counts = (present.filter(F.col(column).isin(candidates))
               .groupBy(column).agg(F.count(F.lit(1)).alias("count_est")))
-    return counts.filter(F.col("count_est") >= support * total)
+    return counts.filter(F.col("count_est") >= support * sketch["_n"])
