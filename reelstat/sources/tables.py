@@ -12,8 +12,9 @@ FORMATS = ("parquet", "csv")
 
 # CSV dialect used for every CSV this library writes and reads: RFC-4180 quoting
 # with doubled quotes, \N for NULL so that NULL, "" and blank text stay distinct,
-# and no white-space trimming.
+# no white-space trimming, and timestamps to the microsecond with their offset.
 CSV_NULL = "\\N"
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CSV_WRITE_OPTIONS = {
     "header": "false",
     "quote": '"',
@@ -22,6 +23,7 @@ CSV_WRITE_OPTIONS = {
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": CSV_TIMESTAMP_FORMAT,
 }
 CSV_READ_OPTIONS = {
     "header": "false",
@@ -31,6 +33,7 @@ CSV_READ_OPTIONS = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": CSV_TIMESTAMP_FORMAT,
     "mode": "FAILFAST",
 }
 

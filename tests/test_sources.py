@@ -172,3 +172,20 @@ def test_csv_line_parser_handles_very_long_fields(spark):
     df = spark.createDataFrame([(1, "f", line)], schemas.MOVIE_CSV_LINES)
     row = parse_movie_lines(df).collect()[0]
     assert row.reason is None and row.summary == summary.replace('""', '"')
+
+
+@pytest.mark.parametrize("job_name", ["top_profit_per_year", "high_rater_share", "genre_rating_summary",
+                                      "summary_length_by_period", "genre_top_raters", "user_favorite_movies",
+                                      "movie_catalog_upsert", "movies_csv_load"])
+def test_csv_input_gives_the_same_rows(spark, data_root, scratch, job_name):
+    from reelstat import schemas as sch
+    from reelstat.jobs import run_job
+    from reelstat.sources.tables import convert_table
+    candidates = [os.path.join(data_root, "odd"), os.path.join(data_root, "sf0.001")]
+    data_dir = next(c for c in candidates if os.path.isdir(c))
+    csv_dir = os.path.join(scratch, "csv")
+    for name in sch.TABLES:
+        convert_table(spark, data_dir, csv_dir, name, "parquet", "csv")
+    from_csv = sorted(map(repr, run_job(spark, job_name, csv_dir, "csv").collect()))
+    from_parquet = sorted(map(repr, run_job(spark, job_name, data_dir).collect()))
+    assert from_csv == from_parquet
