@@ -194,3 +194,17 @@ def test_als_recommends_ten_unseen_movies(spark, sf_small):
         assert all(a.score >= b.score for a, b in zip(rows, rows[1:]))
     users = {r.user_id for r in models.training_pairs(ratings).select("user_id").distinct().collect()}
     assert set(by_user) <= users
+
+
+@pytest.mark.parametrize("n_parts", [1, 7])
+def test_ties_are_stable_under_repartitioning(spark, data_root, n_parts):
+    from reelstat.plans import genres as g, users as u
+    odd = os.path.join(data_root, "odd")
+    data_dir = odd if os.path.isdir(odd) else os.path.join(data_root, "sf0.001")
+    ratings, labels, movies = load(spark, data_dir, "ratings", "movie_genres", "movies")
+    shuffled = [df.repartition(n_parts, F.rand(seed=n_parts)) for df in (ratings, labels, movies)]
+    for job in (lambda r, gg, m: g.genre_top_raters(r, gg, m),
+                lambda r, gg, m: u.user_best_worst_movies(r, m),
+                lambda r, gg, m: profit.top_profit_per_year_single(m),
+                lambda r, gg, m: u.user_favorite_movies(r, m)):
+        assert sorted(map(repr, job(*shuffled).collect())) == sorted(map(repr, job(ratings, labels, movies).collect()))
