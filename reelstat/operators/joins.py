@@ -18,6 +18,7 @@ pin the plan:
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,10 +45,19 @@ def hot_keys(df: DataFrame, on, min_fraction: float = DEFAULT_HOT_FRACTION) -> l
     """Key values holding at least ``min_fraction`` of the rows of ``df``.
 
     There can be at most ``1 / min_fraction`` of them, so the list is bounded.
-    Rows with a NULL key are ignored (they never match in an equi-join).
+    Rows with a NULL key are ignored (they never match in an equi-join). A
+    single key column is found in one pass with the ``approx_top_k``
+    frequent-items sketch (the choice only affects how work is spread, never
+    the join's rows); composite keys use an exact grouped count.
     """
     keys = _keys(on)
     non_null = df.select(*keys).dropna()
+    if len(keys) == 1:
+        k = max(1, math.ceil(2.0 / min_fraction))
+        row = non_null.agg(F.expr(f"approx_top_k(`{keys[0]}`, {k}, {max(10_000, 4 * k)})").alias("_top"),
+                           F.count(F.lit(1)).alias("_n")).collect()[0]
+        threshold = min_fraction * row["_n"]
+        return [(item["item"],) for item in (row["_top"] or []) if row["_n"] and item["count"] >= threshold]
     total = non_null.count()
     if total == 0:
         return []
