@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelstat.functions.ratings import is_star
+from reelstat.operators.aggregates import conditional_share
 from reelstat.operators.ranking import global_top_k
 from reelstat.plans.common import load, rated
 
@@ -59,6 +61,39 @@ def movie_rating_leaderboard(ratings: DataFrame, movies: DataFrame, min_ratings:
             .orderBy("rank"))
 
 
+def movie_rating_polarization(ratings: DataFrame, movies: DataFrame, min_ratings: int = 50,
+                              k: int = 100) -> DataFrame:
+    """The ``k`` most divisive movies: population standard deviation of their valid
+    star ratings, among movies with at least ``min_ratings`` of them; ties to
+    more ratings, then lower movie_id. Also the share of 1-star-or-less and
+    5-star ratings, and the title (smallest by code point, NULL if none)."""
+    # Star ratings are half steps, so twice the rating is an integer and the
+    # moments are exact integer sums: equal spreads compare equal, whatever the
+    # order in which the rows were added up.
+    half_steps = (F.col("rating") * 2).cast("bigint")
+    stars = ratings.filter(F.col("movie_id").isNotNull() & is_star("rating")).withColumn("_x", half_steps)
+    wide = "decimal(38,0)"
+    n = F.col("n_ratings")
+    variance_num = n.cast(wide) * F.col("_s2").cast(wide) - F.col("_s1").cast(wide) * F.col("_s1").cast(wide)
+    stats = (stars.groupBy("movie_id")
+             .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("_x").alias("_s1"),
+                  F.sum(F.col("_x") * F.col("_x")).alias("_s2"),
+                  conditional_share(F.col("rating") <= 1.0).alias("low_pct"),
+                  conditional_share(F.col("rating") == 5.0).alias("high_pct"))
+             .filter(n >= min_ratings)
+             .select("movie_id", "n_ratings",
+                     (F.col("_s1").cast("double") / (F.lit(2.0) * n)).alias("mean_rating"),
+                     (F.sqrt(variance_num.cast("double")) / (F.lit(2.0) * n)).alias("spread"),
+                     "low_pct", "high_pct"))
+    top = global_top_k(stats, [F.col("spread").desc(), F.col("n_ratings").desc(), F.col("movie_id").asc()], k)
+    titles = (movies.join(top.select("movie_id"), "movie_id", "left_semi")
+              .groupBy("movie_id").agg(F.min("title").alias("title")))
+    return (top.join(titles, "movie_id", "left")
+            .select(F.col("rank").cast("int").alias("rank"), "movie_id", "title", "n_ratings", "mean_rating",
+                    "spread", "low_pct", "high_pct")
+            .orderBy("rank"))
+
+
 def most_popular_movies(movies: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most popular catalogue rows: popularity desc, movie_id, title."""
     ranked = global_top_k(movies.filter(F.col("popularity").isNotNull()),
@@ -109,6 +144,10 @@ def movie_rating_leaderboard_job(spark: SparkSession, data_dir: str, fmt: str =
     return movie_rating_leaderboard(*load(spark, data_dir, "ratings", "movies", fmt=fmt))
 
 
+def movie_rating_polarization_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return movie_rating_polarization(*load(spark, data_dir, "ratings", "movies", fmt=fmt))
+
+
 def most_popular_movies_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     return most_popular_movies(load(spark, data_dir, "movies", fmt=fmt))
 
@@ -168,3 +207,23 @@ FROM ratings r
 WHERE r.movie_id IS NOT NULL AND r.movie_id NOT IN (SELECT movie_id FROM movies)
 GROUP BY r.movie_id
 """
+
+MOVIE_RATING_POLARIZATION_SQL = """
+WITH m AS (
+  SELECT movie_id, count(*) AS n, sum(CAST(rating * 2 AS BIGINT)) AS s1,
+         sum(CAST(rating * 2 AS BIGINT) * CAST(rating * 2 AS BIGINT)) AS s2,
+         100.0 * CAST(count(*) FILTER (WHERE rating <= 1.0) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS low_pct,
+         100.0 * CAST(count(*) FILTER (WHERE rating = 5.0) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS high_pct
+  FROM ratings
+  WHERE movie_id IS NOT NULL AND rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+  GROUP BY movie_id HAVING count(*) >= 50),
+s AS (
+  SELECT movie_id, n AS n_ratings, CAST(s1 AS DOUBLE) / (2.0 * n) AS mean_rating,
+         sqrt(CAST(CAST(n AS HUGEINT) * s2 - CAST(s1 AS HUGEINT) * s1 AS DOUBLE)) / (2.0 * n) AS spread,
+         low_pct, high_pct
+  FROM m),
+r AS (SELECT *, row_number() OVER (ORDER BY spread DESC, n_ratings DESC, movie_id) AS rk FROM s),
+t AS (SELECT movie_id, min(title) AS title FROM movies GROUP BY movie_id)
+SELECT CAST(rk AS INTEGER) AS rank, r.movie_id, t.title, r.n_ratings, r.mean_rating, r.spread, r.low_pct, r.high_pct
+FROM r LEFT JOIN t ON t.movie_id = r.movie_id WHERE rk <= 100 ORDER BY rk
+"""
