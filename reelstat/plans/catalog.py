@@ -215,3 +215,8 @@ SELECT movie_id, title, summary, release_date, duration, cost, income, popularit
        CAST(updated_at AS TIMESTAMP) AS updated_at
 FROM l WHERE change_kind = 'upsert'
 """
+
+# A lossless round trip returns the catalogue unchanged.
+MOVIES_CSV_ROUND_TRIP_SQL = """
+SELECT movie_id, title, summary, release_date, duration, cost, income, popularity FROM movies
+"""
