@@ -9,28 +9,29 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation; 0.01 keeps a 5% bound at five sigma.
-DEFAULT_RSD = 0.01
-
-
-def distinct_count_estimate(df: DataFrame, keys, value: str, exact_below: int = 100,
-                            rsd: float = DEFAULT_RSD, alias: str = "n_est") -> DataFrame:
-    """Estimated distinct ``value`` per group; exact for groups whose estimate is
-    small.
-
-    Every group gets a HyperLogLog++ estimate (one sketch per group, a fixed
-    size). Groups whose estimate is below twice ``exact_below`` are recounted
-    exactly over their own rows only, so the exact pass is bounded by the small
-    groups and a group truly under ``exact_below`` is never reported with an
-    error.
+def distinct_through_mapping(df: DataFrame, item: str, value: str, mapping: DataFrame, group: str,
+                             exact_below: int = 100, lg_config_k: int = 14,
+                             alias: str = "n_est") -> DataFrame:
+    """Estimated distinct ``value`` per ``group``, where rows reach groups through
+    a many-to-many ``mapping`` of ``item`` to ``group``; exact for small groups.
+
+    One HyperLogLog sketch is built per item with partial aggregation (a heavily
+    used item is just one sketch), the per-item sketches are joined to the
+    mapping and unioned per group. No (item, value) pair is ever shuffled. With
+    ``lg_config_k`` = 14 the relative standard error is about 0.8%. Groups whose
+    estimate is under twice ``exact_below`` are recounted exactly over their own
+    rows.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.filter(F.col("_est") < 2 * exact_below).select(*keys)
-    exact = (df.join(small, keys, "left_semi").groupBy(*keys)
+    sketches = (df.filter(F.col(value).isNotNull()).groupBy(item)
+                .agg(F.hll_sketch_agg(value, lg_config_k).alias("_sk")))
+    est = (sketches.join(mapping.select(item, group), item)
+           .groupBy(group).agg(F.hll_sketch_estimate(F.hll_union_agg("_sk")).alias("_est")))
+    small = est.filter(F.col("_est") < 2 * exact_below).select(group)
+    small_items = mapping.join(small, group).select(item, group)
+    exact = (df.select(item, value).join(small_items, item).groupBy(group)
              .agg(F.count_distinct(value).alias("_exact")))
-    return (est.join(exact, keys, "left")
-            .select(*keys, F.coalesce("_exact", "_est").cast("bigint").alias(alias)))
+    return (est.join(exact, group, "left")
+            .select(group, F.coalesce("_exact", "_est").cast("bigint").alias(alias)))
 
 
 def frequent_items(df: DataFrame, column: str, support: float, max_tracked: int = 10_000) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.operators.sketches import distinct_count_estimate, frequent_items
+from reelstat.operators.sketches import distinct_through_mapping, frequent_items
 from reelstat.plans.common import labelled, load, rated
 
 # percentile_approx accuracy: rank error at most n / accuracy, i.e. 0.1% of n.
@@ -16,12 +16,11 @@ QUANTILE_ACCURACY = 1000
 def approx_distinct_raters_per_genre(ratings: DataFrame, genres: DataFrame) -> DataFrame:
     """Estimated distinct raters per genre (within 5%; exact under 100).
 
-    Ratings are reduced to distinct (movie, user) first, so the join carries
-    each user once per movie rather than once per rating.
+    One sketch of raters per movie is unioned over each genre's movies, so the
+    rating log is never joined to the genre table row by row.
     """
-    users = rated(ratings).select("movie_id", "user_id").distinct()
-    pairs = users.join(labelled(genres).select("movie_id", "genre"), "movie_id")
-    return distinct_count_estimate(pairs, "genre", "user_id", exact_below=100, alias="n_users_est")
+    return distinct_through_mapping(rated(ratings), "movie_id", "user_id", labelled(genres), "genre",
+                                    exact_below=100, alias="n_users_est")
 
 
 def approx_rating_quantiles_per_genre(ratings: DataFrame, genres: DataFrame) -> DataFrame:
