@@ -9,6 +9,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def distinct_through_mapping(df: DataFrame, item: str, value: str, mapping: DataFrame, group: str,
                              exact_below: int = 100, lg_config_k: int = 14,
                              alias: str = "n_est") -> DataFrame:
