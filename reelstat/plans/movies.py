@@ -122,10 +122,15 @@ def rating_genre_facts(ratings: DataFrame, genres: DataFrame, movies: DataFrame)
 
 
 def orphan_ratings_report(ratings: DataFrame, movies: DataFrame, genres: DataFrame) -> DataFrame:
-    """Rated movie ids missing from the catalogue, with row and user counts."""
-    per_movie = (ratings.filter(F.col("movie_id").isNotNull()).groupBy("movie_id")
-                 .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users")))
-    orphans = per_movie.join(movies.select("movie_id"), "movie_id", "left_anti")
+    """Rated movie ids missing from the catalogue, with row and user counts.
+
+    The log is first cut to the rows of uncatalogued movies (an anti-join with
+    the catalogue's ids), so the distinct-user count only shuffles those rows.
+    """
+    catalogued = movies.select("movie_id").distinct()
+    orphan_rows = ratings.filter(F.col("movie_id").isNotNull()).join(catalogued, "movie_id", "left_anti")
+    orphans = (orphan_rows.groupBy("movie_id")
+               .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users")))
     genre_ids = genres.select("movie_id").distinct().withColumn("in_genres", F.lit(True))
     return (orphans.join(genre_ids, "movie_id", "left")
             .select("movie_id", "n_rows", "n_users",
