@@ -3,12 +3,11 @@ return their final tables."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from reelstat import schemas
-
 from reelstat.plans.common import load
 from reelstat.session import scratch_path
 from reelstat.streaming import catalog as catalog_stream
