@@ -19,6 +19,8 @@ Layout:
 - ``plans``     the analytical jobs, each a DataFrame function plus a
                 ``*_job(spark, data_dir)`` entry point that loads its tables.
 - ``streaming`` Structured Streaming ingestion and running aggregates.
+- ``jobs``      the catalogue of runnable jobs; ``python -m reelstat`` runs one
+                and writes its result.
 """
 
 __version__ = "0.1.0"
