@@ -189,3 +189,14 @@ def test_csv_input_gives_the_same_rows(spark, data_root, scratch, job_name):
     from_csv = sorted(map(repr, run_job(spark, job_name, csv_dir, "csv").collect()))
     from_parquet = sorted(map(repr, run_job(spark, job_name, data_dir).collect()))
     assert from_csv == from_parquet
+
+
+def test_write_sorted_parquet_parts_follow_the_order(spark, sf_small, scratch):
+    import glob
+    from reelstat.sources.sinks import write_sorted_parquet
+    ratings = read_table(spark, sf_small, "ratings").filter("rated_at IS NOT NULL")
+    path = write_sorted_parquet(ratings, os.path.join(scratch, "sorted"), [F.col("rated_at")], num_partitions=5)
+    times = []
+    for part in sorted(glob.glob(os.path.join(path, "part-*.parquet"))):
+        times += [r.rated_at for r in spark.read.parquet(part).collect()]
+    assert times == sorted(times) and len(times) == ratings.count()
