@@ -5,3 +5,11 @@ Every operator takes a ``docs`` DataFrame with the columns ``doc_id`` and ``text
 through; they can have any name. A null text counts as empty. ``doc_id`` is meant
 to be unique; each docstring says what repeated or null ids give.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in tasks travel with the job, so executors need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import line_dedup, mixing, sharding
+from reelstat.llm import exact_dedup, line_dedup, mixing, sharding, simhash
 from reelstat.llm.text import sha256_hex
 
 
@@ -39,3 +39,17 @@ def sharding_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tree = sharding.cluster_tree()
     placed = sharding.place_documents(docs, tree, grown=sharding.add_shard(tree, 16))
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def simhash_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups: three-word shingles, at most two differing bits."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return (simhash.near_duplicate_components(docs, shingle_words=3, radius=2)
+            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
+
+
+def exact_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of equal texts; the latest document of each stays."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return (exact_dedup.duplicate_groups(docs)
+            .select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")))
