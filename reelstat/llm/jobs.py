@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import exact_dedup, line_dedup, mixing, sharding, simhash
+from reelstat.llm import byte_bpe, exact_dedup, line_dedup, mixing, sharding, simhash, toxicity
 from reelstat.llm.text import sha256_hex
 
 
@@ -53,3 +53,23 @@ def exact_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return (exact_dedup.duplicate_groups(docs)
             .select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")))
+
+
+def byte_bpe_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts, and digests of the ids and of the bytes that they decode to."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    bpe = byte_bpe.ByteBpe(spark)
+    encoded = docs.select("doc_id", bpe.encode("text").alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          sha256_hex(F.array_join("ids", " ")).alias("ids_sha256"),
+                          sha256_hex(bpe.decode("ids")).alias("decoded_sha256"))
+
+
+def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity scores of all documents. A fifth of the ids is held out of training, so
+    that their labels can measure the scores."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.train_toxicity(docs.filter(~held_out), _table(spark, data_dir, "labels"))
+    return (docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score("text", model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
