@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import byte_bpe, exact_dedup, line_dedup, mixing, sharding, simhash, toxicity
+from reelstat.llm import (byte_bpe, exact_dedup, language, line_dedup, mixing, quality, sharding, simhash,
+                          toxicity)
 from reelstat.llm.text import sha256_hex
 
 
@@ -73,3 +74,15 @@ def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train_toxicity(docs.filter(~held_out), _table(spark, data_dir, "labels"))
     return (docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score("text", model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of all documents, and whether each is good enough to keep."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return quality.judge_quality(docs, quality.train_quality(docs, _table(spark, data_dir, "labels")))
+
+
+def language_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page; the documents with a known language teach the texts' part."""
+    model = language.train_language(_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
+    return language.identify_languages(_table(spark, data_dir, "pages"), model)
