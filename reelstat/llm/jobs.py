@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import (byte_bpe, exact_dedup, language, line_dedup, mixing, quality, sharding, simhash,
-                          toxicity)
+from reelstat.llm import (byte_bpe, exact_dedup, language, line_dedup, mixing, passages, quality, sharding,
+                          simhash, toxicity)
 from reelstat.llm.text import sha256_hex
 
 
@@ -86,3 +86,10 @@ def language_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every web page; the documents with a known language teach the texts' part."""
     model = language.train_language(_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
     return language.identify_languages(_table(spark, data_dir, "pages"), model)
+
+
+def passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of fifty words and more that a document with a smaller id already has."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return (passages.drop_earlier_passages(docs)
+            .select("doc_id", "n_words", "n_removed", sha256_hex(F.col("text")).alias("kept_sha256")))
