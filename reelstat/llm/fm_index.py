@@ -100,9 +100,9 @@ class FmIndex:
         """Query numbers, starts and ends of the parts of at least ``least`` words that occur in
         a sequence whose owner is smaller than the query's.
 
-        Each search goes backwards from an end as far as such a sequence reaches. Where
-        it stops, every longer part fails too, so the next end can be as far back as
-        ``least`` words beyond that place.
+        A search goes backwards from an end as far as such a sequence reaches. Parts that
+        contain the word at which it stopped must end sooner; shorter trials find the last end
+        with which that word still matches, and the next search starts there.
         """
         sizes = np.fromiter(map(len, queries), np.int64, len(queries))
         offsets = np.cumsum(sizes) - sizes
@@ -113,8 +113,12 @@ class FmIndex:
         query = np.flatnonzero(sizes >= least)
         end = sizes[query]
         place = end - 1
-        low, high = np.zeros(len(query), np.int64), np.full(len(query), self.starts[-1])
-        found = []
+        everything = self.starts[-1]
+        low, high = np.zeros(len(query), np.int64), np.full(len(query), everything)
+        # In a trial, the word to reach, the last end known to reach it and the first known not to.
+        trial, reach = np.zeros(len(query), bool), np.zeros(len(query), np.int64)
+        good, bad = reach.copy(), reach.copy()
+        found = [(np.empty(0, np.int64),) * 3]
         while len(query):
             symbol = np.where(place >= 0, codes[offsets[query] + np.maximum(place, 0)], 0)
             both = self.tree.count_before(np.concatenate([symbol, symbol]), np.concatenate([low, high]))
@@ -122,13 +126,28 @@ class FmIndex:
             longer = (symbol > 0) & (high > low)
             at = np.flatnonzero(longer)
             longer[at] = self._smallest_owner(low[at], high[at]) < owners[query[at]]
-            stop = ~longer
-            hit = stop & (end - place - 1 >= least)
-            found.append((query[hit], place[hit] + 1, end[hit]))
-            end = np.where(stop, np.minimum(end - 1, place + least), end)
-            low, high = np.where(stop, 0, low), np.where(stop, self.starts[-1], high)
-            # A search that reached the first word has seen everything before its end.
-            live = ~stop | ((place >= 0) & (end >= least))
-            place = np.where(stop, end - 1, place - 1)
-            query, end, place, low, high = (x[live] for x in (query, end, place, low, high))
-        return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 3
+            reached = trial & longer & (place == reach)
+            over = np.flatnonzero(~longer | reached)
+            place -= 1
+            if not len(over):
+                continue
+            stopped, tried = place[over] + 1, trial[over]
+            full = ~tried & (end[over] - stopped - 1 >= least)
+            found.append((query[over][full], stopped[full] + 1, end[over][full]))
+            # A full search sets up trials; ends before the word need none, if long enough.
+            good[over] = np.where(tried, np.where(reached[over], end[over], good[over]), np.maximum(stopped, least - 1))
+            bad[over] = np.where(tried, np.where(reached[over], bad[over], end[over]),
+                                 np.minimum(end[over], stopped + least + 1))
+            reach[over] = np.where(tried, reach[over], stopped)
+            gap = bad[over] - good[over]
+            trial[over] = gap > 1
+            # Most words that fail do so with any neighbours, so the first trial is short; then halve.
+            end[over] = good[over] + np.where(tried, gap // 2, np.minimum(gap - 1, 2))
+            place[over], low[over], high[over] = end[over] - 1, 0, everything
+            ended = (reach[over] < 0) | (~trial[over] & (end[over] < least))
+            if ended.any():
+                live = np.ones(len(query), bool)
+                live[over[ended]] = False
+                query, end, place, low, high, trial, reach, good, bad = (
+                    x[live] for x in (query, end, place, low, high, trial, reach, good, bad))
+        return tuple(np.concatenate(x) for x in zip(*found))

@@ -51,10 +51,15 @@ def anchored_segments(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.nd
     for i in range(k):
         hashes = (hashes ^ codes[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(29)
-    smallest = np.lib.stride_tricks.sliding_window_view(hashes, window - k + 1).argmin(axis=1)
-    smallest += np.arange(len(smallest))
-    first = np.flatnonzero(np.diff(smallest, prepend=-1))
-    return hashes[smallest[first]], first, np.append(first[1:], len(smallest)) + window - 1
+    # The minimum of each window's hashes, from minima over 1, 2, 4, ... of them.
+    width, smallest = 1, hashes
+    while 2 * width <= window - k + 1:
+        smallest = np.minimum(smallest[:-width], smallest[width:])
+        width *= 2
+    rest = window - k + 1 - width
+    smallest = np.minimum(smallest[:len(smallest) - rest], smallest[rest:])
+    first = np.flatnonzero(np.append(True, smallest[1:] != smallest[:-1]))
+    return smallest[first], first, np.append(first[1:], len(smallest)) + window - 1
 
 
 def _anchor_bitmap(docs: DataFrame, window: int) -> np.ndarray:
@@ -99,22 +104,28 @@ def _shared_segments(docs: DataFrame, window: int, bitmap) -> DataFrame:
 
 def _search(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, index, waiting = None, None, []
+        key, index, waiting, first_owner = None, None, [], {}
         for batch in batches:
-            rows = zip(*(batch[c].to_pylist() for c in ("shard", "block", "is_query", "owner", "segment", "words")))
+            rows = zip(*(batch[c].to_pylist() for c in ("shard", "block", "is_query", "anchor", "owner", "segment", "words")))
             for (shard, block, is_query), group in groupby(rows, lambda r: r[:3]):
-                group = [(owner, segment, np.frombuffer(words, np.uint64)) for *_, owner, segment, words in group]
                 if (shard, block) != key:
-                    key, index, waiting = (shard, block), None, []
+                    key, index, waiting, first_owner = (shard, block), None, [], {}
                 if not is_query:
-                    waiting += group
+                    for *_, anchor, owner, segment, words in group:
+                        waiting.append((owner, np.frombuffer(words, np.uint64)))
+                        first_owner[anchor] = min(owner, first_owner.get(anchor, owner))
+                    continue
+                # Only segments with the same anchor can share a window.
+                asked = [(owner, segment, np.frombuffer(words, np.uint64)) for *_, anchor, owner, segment, words in group
+                         if first_owner.get(anchor, owner) < owner]
+                if not asked:
                     continue
                 if index is None:
-                    index = FmIndex([w for *_, w in waiting], np.array([o for o, *_ in waiting]))
+                    index = FmIndex([w for _, w in waiting], np.array([owner for owner, _ in waiting]))
                     waiting = []
-                query, first, end = index.earlier_matches([w for *_, w in group], np.array([o for o, *_ in group]), window)
+                query, first, end = index.earlier_matches([w for *_, w in asked], np.array([o for o, *_ in asked]), window)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([group[q][1] for q in query.tolist()], pa.binary()), pa.array(first, pa.int32()),
+                    [pa.array([asked[q][1] for q in query.tolist()], pa.binary()), pa.array(first, pa.int32()),
                      pa.array(end, pa.int32())], names=["segment", "from", "to"])
 
     return run
@@ -132,12 +143,14 @@ def earlier_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     segments = materialize(_shared_segments(docs, window, bitmap), "passage_segments")
     distinct = materialize(segments.groupBy("anchor", "segment").agg(F.min("doc_id").alias("owner"),
                                                                      F.first("words").alias("words")), "distinct_segments")
+    # A segment that is alone under its anchor has nothing to be compared with.
+    compared = distinct.join(distinct.groupBy("anchor").count().filter("count > 1").select("anchor"), "anchor", "left_semi")
     n_words = F.octet_length("words") / 8
-    total = distinct.agg(F.sum(n_words)).first()[0] or 0
+    total = compared.agg(F.sum(n_words)).first()[0] or 0
     shard = F.pmod(F.xxhash64("anchor"), F.lit(int(total // (INDEX_WORDS // 2)) + 1)).alias("shard")
-    blocks = distinct.groupBy(shard).agg(F.ceil(F.sum(n_words) / INDEX_WORDS).cast("int").alias("n_blocks"))
-    dealt = distinct.select("*", shard).join(blocks, "shard")
-    columns = ["shard", "block", "is_query", "owner", "segment", "words"]
+    blocks = compared.groupBy(shard).agg(F.ceil(F.sum(n_words) / INDEX_WORDS).cast("int").alias("n_blocks"))
+    dealt = compared.select("*", shard).join(blocks, "shard")
+    columns = ["shard", "block", "is_query", "anchor", "owner", "segment", "words"]
     entries = dealt.withColumn("is_query", F.lit(False)).withColumn("block", F.pmod(F.hash("segment"), "n_blocks"))
     queries = (dealt.withColumn("is_query", F.lit(True))
                .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))))
