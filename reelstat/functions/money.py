@@ -18,5 +18,7 @@ def has_finances(cost="cost", income="income") -> Column:
 def profit_pct(cost="cost", income="income") -> Column:
     """``100 * (income - cost) / cost`` as a double where both are known, else NULL."""
     c, i = _col(cost), _col(income)
-    value = (F.lit(100.0) * (i - c)) / c.cast("double")
+    # Decimals, because the difference of two 64-bit integers can need 65 bits.
+    profit = (i.cast("decimal(20,0)") - c.cast("decimal(20,0)")).cast("double")
+    value = (F.lit(100.0) * profit) / c.cast("double")
     return F.when(has_finances(c, i), value)

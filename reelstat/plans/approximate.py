@@ -38,9 +38,13 @@ def approx_rating_quantiles_per_genre(ratings: DataFrame, genres: DataFrame) ->
 
 def sampled_genre_mean_rating(ratings: DataFrame, genres: DataFrame, fraction: float = 0.1,
                               seed: int = 42) -> DataFrame:
-    """Per-genre mean rating from a Bernoulli sample of the rating rows."""
-    sample = rated(ratings).select("movie_id", "rating").sample(withReplacement=False,
-                                                                fraction=fraction, seed=seed)
+    """Per-genre mean rating from a Bernoulli sample of the rating rows.
+
+    A hash of the seed and the row decides, so a seed gives the same rows however the
+    files are split. Exact copies of a row are in the sample together or not at all.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), *ratings.columns), F.lit(1 << 40))
+    sample = rated(ratings).filter(draw < int(fraction * (1 << 40))).select("movie_id", "rating")
     per_movie = sample.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
     return (per_movie.join(labelled(genres), "movie_id")
             .groupBy("genre").agg(F.sum("_n").alias("n_sampled"), F.sum("_s").alias("_s"))

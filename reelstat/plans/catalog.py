@@ -3,11 +3,12 @@ duplicate reports, and lossless CSV / JSON-lines exports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat import schemas
 from reelstat.functions.dates import release_day
+from reelstat.operators.ranking import number_rows
 from reelstat.operators.sets import union_tagged
 from reelstat.plans.common import duck_release_day, load
 from reelstat.session import scratch_path
@@ -40,26 +41,14 @@ def movies_typed_load(spark: SparkSession, path: str, fmt: str = "parquet") -> D
 def catalog_sorted_by_release(movies: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """The whole catalogue numbered by release day (newest first, NULL last), title, id.
 
-    The rows are range-partitioned and sorted within each partition; a row's
-    position is its partition's offset plus its place in the partition. The
-    offsets come from per-partition counts, one row per partition, so only that
-    tiny table is broadcast. The result keeps the range partitioning and order,
-    so writing it produces part files in sort order.
+    The result is partitioned and sorted by position, so writing it produces part
+    files in sort order.
     """
-    order = release_order()
     keyed = movies.select("movie_id", "title", release_day("release_date").alias("release_day"))
-    ranged = (keyed.repartitionByRange(num_partitions, *order) if num_partitions
-              else keyed.repartitionByRange(*order))
-    ranged = ranged.sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
-    # monotonically_increasing_id keeps the partition index in the upper bits and
-    # the row's place within the partition in the lower 33 bits.
-    part = F.shiftright(F.col("_id"), 33)
-    local = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
-    counts = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
-    return (ranged.withColumn("_part", part)
-            .join(F.broadcast(offsets), "_part")
-            .select((F.col("_offset") + local + 1).alias("position"), "movie_id", "title", "release_day"))
+    numbered = number_rows(keyed, *release_order(), num_partitions=num_partitions)
+    ranged = (numbered.repartitionByRange(num_partitions, "position") if num_partitions
+              else numbered.repartitionByRange("position"))
+    return ranged.sortWithinPartitions("position")
 
 
 def write_catalog_sorted(df: DataFrame, path: str) -> str:
@@ -100,21 +89,38 @@ def latest_changes(updates: DataFrame) -> DataFrame:
                          F.col("_c.change_kind").alias("change_kind"))
 
 
-def apply_catalog_changes(movies: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge the change feed: the latest change per movie wins; a delete removes
-    the movie, an upsert replaces all its rows with one record. Untouched movies
-    keep every row with NULL ``updated_at``.
+def merge_changes(movies: DataFrame, updates: DataFrame) -> DataFrame:
+    """The catalogue after a change batch, with ``updated_at`` and ``deleted``.
+
+    The latest change per movie wins over the stored state unless that is newer, so
+    batches can be applied late or again. An upsert replaces all rows of its movie
+    with one record. A delete leaves one marker row (``deleted``, no record), by which an
+    older upsert that comes later is recognised. Untouched movies keep their rows.
+    """
+    stored = movies
+    for name, kind in (("updated_at", "timestamp"), ("deleted", "boolean")):
+        stored = stored.withColumn(name, F.col(name).cast(kind) if name in movies.columns else F.lit(None).cast(kind))
+    stored = stored.withColumn("deleted", F.coalesce("deleted", F.lit(False)))
+    stamps = stored.groupBy("movie_id").agg(F.max("updated_at").alias("_stored_at"))
+    changes = (latest_changes(updates).join(stamps, "movie_id", "left")
+               .filter(F.col("_stored_at").isNull() | (F.col("updated_at") >= F.col("_stored_at"))))
+    columns = [*schemas.MOVIE_COLUMNS, "updated_at", "deleted"]
+    kept = stored.join(changes.select("movie_id"), "movie_id", "left_anti").select(*columns)
+    changed = (changes.withColumn("deleted", F.col("change_kind") == "delete")
+               .withColumn("updated_at", F.col("updated_at").cast("timestamp")).select(*columns))
+    return kept.unionByName(changed)
+
 
-    Applying the same changes to the result gives the result again.
+def current_movies(merged: DataFrame) -> DataFrame:
+    """The movies of a merged catalogue, without the markers of deleted ones."""
+    return merged.filter(~F.coalesce("deleted", F.lit(False))).drop("deleted") if "deleted" in merged.columns else merged
+
+
+def apply_catalog_changes(movies: DataFrame, updates: DataFrame) -> DataFrame:
+    """The movies that remain after :func:`merge_changes`, with ``updated_at``, NULL for
+    untouched ones. Applying the same changes to the result gives the result again.
     """
-    latest = latest_changes(updates)
-    stamp = (F.col("updated_at").cast("timestamp") if "updated_at" in movies.columns
-             else F.lit(None).cast("timestamp").alias("updated_at"))
-    kept = (movies.join(latest.select("movie_id"), "movie_id", "left_anti")
-            .select(*schemas.MOVIE_COLUMNS, stamp))
-    upserted = (latest.filter(F.col("change_kind") == "upsert")
-                .select(*schemas.MOVIE_COLUMNS, F.col("updated_at").cast("timestamp")))
-    return kept.unionByName(upserted)
+    return current_movies(merge_changes(movies, updates))
 
 
 def merge_catalog_changes(spark: SparkSession, table: str, updates: DataFrame) -> int:
@@ -122,10 +128,40 @@ def merge_catalog_changes(spark: SparkSession, table: str, updates: DataFrame) -
     ``table`` and return the new snapshot number.
 
     The merged table is written as a new snapshot, so an interrupted run leaves
-    the previous one current and a rerun starts from it; applying the same
-    batch again yields the same rows.
+    the previous one current and a rerun starts from it. Snapshots hold the markers of
+    deleted movies; read them through :func:`current_movies`.
     """
-    return write_versioned(apply_catalog_changes(read_versioned(spark, table), updates), table)
+    return write_versioned(merge_changes(read_versioned(spark, table), updates), table)
+
+
+def catalog_change_history(movies: DataFrame, *feeds: DataFrame) -> DataFrame:
+    """Every change of the ``feeds`` as a numbered version of its movie, with the fields that
+    it altered.
+
+    Versions follow ``updated_at``, then the order of the feeds; re-sent copies count
+    once. A version is compared with the one before it, the first with the catalogue: a
+    field changed if none of the movie's rows holds its value (for a movie that the
+    catalogue lacks, if it is not NULL). NULL equals NULL, and text compares exactly.
+    """
+    fields = [c for c in schemas.MOVIE_COLUMNS if c != "movie_id"]
+    changes = None
+    for i, feed in enumerate(feeds):
+        # Rows with the same movie and time are copies.
+        part = feed.dropDuplicates(["movie_id", "updated_at"]).withColumn("_feed", F.lit(i))
+        changes = part if changes is None else changes.unionByName(part)
+    in_time = Window.partitionBy("movie_id").orderBy("updated_at", "_feed")
+    held = (movies.join(changes.select("movie_id").distinct(), "movie_id", "left_semi").groupBy("movie_id")
+            .agg(*[F.collect_set(F.struct(F.col(c).alias("v"))).alias(f"_held_{c}") for c in fields]))
+
+    def altered(c: str) -> Column:
+        in_catalogue = F.coalesce(F.exists(f"_held_{c}", lambda h: h["v"].eqNullSafe(F.col(c))), F.col(c).isNull())
+        return F.when(F.col("version") == 1, ~in_catalogue).otherwise(~F.col(c).eqNullSafe(F.col(f"_before_{c}")))
+
+    versions = (changes.withColumn("version", F.row_number().over(in_time))
+                .withColumns({f"_before_{c}": F.lag(c).over(in_time) for c in fields}).join(held, "movie_id", "left"))
+    names = F.array(*[F.when(altered(c), F.lit(c)) for c in fields])
+    return versions.select("movie_id", "version", F.col("updated_at").cast("timestamp").alias("updated_at"), "change_kind",
+                           F.filter(names, lambda c: c.isNotNull()).alias("changed_fields"), *fields)
 
 
 def movies_csv_round_trip(spark: SparkSession, movies: DataFrame, path: str) -> DataFrame:
@@ -162,7 +198,16 @@ def movie_duplicate_ids_report_job(spark: SparkSession, data_dir: str, fmt: str
 
 
 def movie_catalog_upsert_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    return apply_catalog_changes(*load(spark, data_dir, "movies", "movie_updates", fmt=fmt))
+    """Store the catalogue, merge the change feed into the stored table and return its movies."""
+    movies, updates = load(spark, data_dir, "movies", "movie_updates", fmt=fmt)
+    table = scratch_path(spark, "movie_catalog")
+    write_versioned(movies, table)
+    merge_catalog_changes(spark, table, updates)
+    return current_movies(read_versioned(spark, table))
+
+
+def catalog_change_history_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return catalog_change_history(*load(spark, data_dir, "movies", "movie_updates", "movie_edits", fmt=fmt))
 
 
 def movies_csv_round_trip_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:

@@ -94,6 +94,30 @@ def movie_rating_polarization(ratings: DataFrame, movies: DataFrame, min_ratings
             .orderBy("rank"))
 
 
+def normalised_leaderboard(ratings: DataFrame, movies: DataFrame, min_ratings: int = 50) -> DataFrame:
+    """Movies ranked by how far their raters rate them above their own average.
+
+    Each rating becomes a z-score by its user's mean and population standard deviation (0 if
+    all the user's ratings are equal), so harsh and generous raters weigh alike. Movies
+    need ``min_ratings`` ratings. Ties on the mean z-score, to nine decimals, go to the movie
+    with more ratings, then to the smaller id.
+    """
+    given = ratings.filter(F.col("rating").isNotNull())
+    users = given.groupBy("user_id").agg(F.avg("rating").alias("_mean"), F.stddev_pop("rating").alias("_spread"),
+                                         (F.min("rating") == F.max("rating")).alias("_even"))
+    z = F.when(F.col("_even"), 0.0).otherwise((F.col("rating") - F.col("_mean")) / F.col("_spread"))
+    scores = (given.filter(F.col("movie_id").isNotNull()).join(users, "user_id").groupBy("movie_id")
+              .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg(z).alias("mean_z")).filter(F.col("n_ratings") >= min_ratings))
+    titles = movies.groupBy("movie_id").agg(F.min("title").alias("title"))
+    best_first = Window.orderBy(F.round("mean_z", 9).desc(), F.desc("n_ratings"), "movie_id")
+    return (scores.join(titles, "movie_id", "left")
+            .select(F.row_number().over(best_first).alias("rank"), "movie_id", "title", "n_ratings", "mean_z"))
+
+
+def normalised_leaderboard_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return normalised_leaderboard(*load(spark, data_dir, "ratings", "movies", fmt=fmt))
+
+
 def most_popular_movies(movies: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most popular catalogue rows: popularity desc, movie_id, title."""
     ranked = global_top_k(movies.filter(F.col("popularity").isNotNull()),

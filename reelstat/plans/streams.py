@@ -12,27 +12,29 @@ from reelstat.plans.common import load
 from reelstat.session import scratch_path
 from reelstat.streaming import catalog as catalog_stream
 from reelstat.streaming import ratings as rating_stream
-from reelstat.streaming.sources import stream_table
+from reelstat.streaming.sources import stream_landed_table
 
 
 def _read_output(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a job's output folder; a stream that received no rows wrote no files."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
 def ratings_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "ratings_stream_ingest")
-    stream = stream_table(spark, data_dir, "ratings", "ratings.parquet")
+    stream = stream_landed_table(spark, data_dir, "ratings")
     rating_stream.ingest_ratings(stream, f"{out}/clean", f"{out}/quarantine", f"{out}/_checkpoint")
     return _read_output(spark, f"{out}/clean", schemas.RATINGS)
 
 
 def ratings_stream_genre_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "ratings_stream_genre_counts")
-    stream = stream_table(spark, data_dir, "ratings", "ratings.parquet")
+    stream = stream_landed_table(spark, data_dir, "ratings")
     rating_stream.publish_genre_counts(stream, load(spark, data_dir, "movie_genres"), f"{out}/totals",
                                        f"{out}/_checkpoint")
     totals = _read_output(spark, f"{out}/totals", "genre string, n_ratings bigint, rating_sum double")
@@ -41,7 +43,7 @@ def ratings_stream_genre_counts_job(spark: SparkSession, data_dir: str) -> DataF
 
 def ratings_stream_hourly_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "ratings_stream_hourly_windows")
-    stream = stream_table(spark, data_dir, "ratings", "ratings.parquet")
+    stream = stream_landed_table(spark, data_dir, "ratings")
     rating_stream.publish_hourly_windows(stream, f"{out}/updates", f"{out}/_checkpoint")
     log = _read_output(spark, f"{out}/updates",
                        "window_start timestamp, n_ratings bigint, rating_sum double, batch_id long")
@@ -50,14 +52,14 @@ def ratings_stream_hourly_windows_job(spark: SparkSession, data_dir: str) -> Dat
 
 def ratings_stream_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "ratings_stream_dedup")
-    stream = stream_table(spark, data_dir, "ratings", "ratings.parquet")
+    stream = stream_landed_table(spark, data_dir, "ratings")
     rating_stream.dedup_ratings(stream, f"{out}/distinct", f"{out}/_checkpoint")
     return _read_output(spark, f"{out}/distinct", schemas.RATINGS)
 
 
 def movie_csv_stream_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "movie_csv_stream_load")
-    lines = stream_table(spark, data_dir, "movie_csv_lines", "movie_csv_lines.parquet")
+    lines = stream_landed_table(spark, data_dir, "movie_csv_lines")
     catalog_stream.load_landed_movie_lines(lines, f"{out}/movies", f"{out}/quarantine", f"{out}/_checkpoint")
     return _read_output(spark, f"{out}/movies", T.StructType(
         [T.StructField("line_id", T.LongType())] + schemas.MOVIES.fields))

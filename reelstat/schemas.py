@@ -48,6 +48,7 @@ TABLES = {
     "movie_genres": MOVIE_GENRES,
     "movie_csv_lines": MOVIE_CSV_LINES,
     "movie_updates": MOVIE_UPDATES,
+    "movie_edits": MOVIE_UPDATES,
 }
 
 MOVIE_COLUMNS = [f.name for f in MOVIES.fields]

@@ -24,8 +24,8 @@ _FIELD = f"({_QUOTED}|{_PLAIN}|)"
 LINE_PATTERN = "^" + _FIELD + ("," + _FIELD) * 7 + r"\z"
 # One field per match on a line that passed LINE_PATTERN.
 FIELD_PATTERN = "(?:^|,)" + _FIELD
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def strip_one_cr(line: Column) -> Column:

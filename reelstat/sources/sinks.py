@@ -9,17 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.sources.tables import CSV_WRITE_OPTIONS, check_format
+from reelstat.sources.tables import CSV_WRITE_OPTIONS, check_format, escape_null_marks
 
 
 def write_result(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> str:
     """Write a result as headerless CSV or Parquet to a new folder."""
     check_format(fmt)
-    writer = df.write.mode(mode)
     if fmt == "csv":
-        writer.options(**CSV_WRITE_OPTIONS).csv(path)
+        escape_null_marks(df).write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
     else:
-        writer.parquet(path)
+        df.write.mode(mode).parquet(path)
     return path
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from reelstat import schemas
 
 FORMATS = ("parquet", "csv")
+FREE_TEXT_TABLES = ("movies", "movie_updates", "movie_edits", "movie_csv_lines")
 
 # CSV dialect used for every CSV this library writes and reads: RFC-4180 quoting
 # with doubled quotes, \N for NULL so that NULL, "" and blank text stay distinct,
@@ -16,6 +17,7 @@ FORMATS = ("parquet", "csv")
 CSV_NULL = "\\N"
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CSV_WRITE_OPTIONS = {
+    "lineSep": "\n",
     "header": "false",
     "quote": '"',
     "escape": '"',
@@ -26,6 +28,8 @@ CSV_WRITE_OPTIONS = {
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
 }
 CSV_READ_OPTIONS = {
+    # Without it, the reader turns CRLF inside quoted text into LF.
+    "lineSep": "\n",
     "header": "false",
     "quote": '"',
     "escape": '"',
@@ -38,6 +42,18 @@ CSV_READ_OPTIONS = {
 }
 
 
+def escape_null_marks(df: DataFrame) -> DataFrame:
+    """Put one more backslash before text that reads like the NULL marker, so that it stays text."""
+    return df.select([F.regexp_replace(c, r"^(\\+N)\z", r"\\$1").alias(c) if kind == "string" else F.col(c)
+                      for c, kind in df.dtypes])
+
+
+def unescape_null_marks(df: DataFrame) -> DataFrame:
+    """Undo :func:`escape_null_marks`."""
+    return df.select([F.regexp_replace(c, r"^\\(\\+N)\z", "$1").alias(c) if kind == "string" else F.col(c)
+                      for c, kind in df.dtypes])
+
+
 def check_format(fmt: str) -> str:
     """Accept only the formats the jobs read and write."""
     if fmt not in FORMATS:
@@ -70,7 +86,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multiline).lower())
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
-    return reader.schema(schema).csv(path)
+    return unescape_null_marks(reader.schema(schema).csv(path))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -88,7 +104,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     path = table_path(data_dir, name, fmt)
     if fmt == "parquet":
         return name_columns(spark.read.parquet(path), schema)
-    return read_csv(spark, path, schema)
+    # Only free text holds newlines; files of other tables can be split.
+    return read_csv(spark, path, schema, multiline=name in FREE_TEXT_TABLES)
 
 
 def read_tables(spark: SparkSession, data_dir: str, names, fmt: str = "parquet") -> list[DataFrame]:

@@ -15,9 +15,6 @@ from reelstat import schemas
 from reelstat.functions.ratings import invalid_reason, is_valid_event
 from reelstat.streaming.sources import run_until_caught_up
 
-# Events can arrive up to 30 days late; the watermark waits a day longer.
-LATE_EVENT_ALLOWANCE = "31 days"
-
 
 def ingest_ratings(stream: DataFrame, clean_path: str, quarantine_path: str, checkpoint: str) -> None:
     """Append valid events to the clean table and invalid ones, with a reason, to
@@ -58,12 +55,13 @@ def read_genre_counts(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def hourly_windows(stream: DataFrame) -> DataFrame:
-    """Count and rating sum per UTC hour of event time for valid events, with a
-    watermark that keeps a window open for late events for 31 days."""
+    """Count and rating sum per UTC hour of event time for valid events.
+
+    There is no watermark: one event with a time far ahead would close all windows
+    before it. The state is one row per hour with events, so it stays small."""
     valid = (stream.filter(is_valid_event())
              .select(F.timestamp_seconds("rated_at").alias("event_time"), "rating"))
-    return (valid.withWatermark("event_time", LATE_EVENT_ALLOWANCE)
-            .groupBy(F.window("event_time", "1 hour").alias("w"))
+    return (valid.groupBy(F.window("event_time", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("rating_sum"))
             .select(F.col("w.start").alias("window_start"), "n_ratings", "rating_sum"))
 

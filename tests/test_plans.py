@@ -160,7 +160,8 @@ def test_catalog_merge_in_place_is_idempotent_and_restartable(spark, sf_small, s
     assert current_version(spark, table) == 3
     assert sorted(map(tuple, read_versioned(spark, table).collect()), key=repr) == first
     expected = sorted(map(tuple, catalog.apply_catalog_changes(movies, updates).collect()), key=repr)
-    assert first == expected
+    merged = sorted(map(tuple, catalog.current_movies(read_versioned(spark, table)).collect()), key=repr)
+    assert merged == expected
 
 
 def test_positional_join_strategies_agree(spark, sf_small, scratch):
