@@ -150,6 +150,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Q
         yield pa.RecordBatch.from_pylist([{"weights": weights, "slope": model.slope, "offset": model.offset}])
 
     fitted = rows.coalesce(1).mapInArrow(run, "weights binary, slope double, offset double").first()
+    if fitted is None:
+        return QualityModel()
     weights = np.frombuffer(bytes(fitted["weights"]), np.float32).reshape(2, BUCKETS) if fitted["weights"] else None
     return QualityModel(weights, fitted["slope"], fitted["offset"])
 
