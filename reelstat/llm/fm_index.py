@@ -59,7 +59,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
 
 
 class FmIndex:
-    """Sequences of 64-bit word codes, each owned by an id.
+    """Sequences of word codes, each owned by an id.
 
     :meth:`earlier_matches` finds which parts of other sequences also occur in a sequence
     with a smaller owner.

@@ -17,6 +17,7 @@ neighbouring windows with the same anchor form one segment.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -34,6 +35,8 @@ WINDOW, ANCHOR_WORDS = 50, 5
 INDEX_WORDS = 1_000_000
 # Bits of the anchor bitmap (16 MB). Chance hits only add segments that match nothing.
 BITMAP_BITS = 27
+# What a shard's task reads, sorted by the first four.
+COLUMNS = ["shard", "n_blocks", "block", "is_query", "anchor", "owner", "segment", "words"]
 
 
 def word_codes(text: str | None) -> np.ndarray:
@@ -83,6 +86,8 @@ def _anchor_bitmap(docs: DataFrame, window: int) -> np.ndarray:
 
 
 def _shared_segments(docs: DataFrame, window: int, bitmap) -> DataFrame:
+    """Segments with a marked anchor. ``segment`` is a 128-bit digest of their words; ``words``
+    has 32 bits for each, so two windows that differ in one word are taken for equal once in four billion times."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = bitmap.value
         for batch in batches:
@@ -92,8 +97,9 @@ def _shared_segments(docs: DataFrame, window: int, bitmap) -> DataFrame:
                 anchors, first, end = anchored_segments(codes, window)
                 bit = (anchors >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
                 for i in np.flatnonzero(bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).tolist():
-                    words = codes[first[i]:end[i]].tobytes()
-                    rows.append((anchors[i].astype(np.int64), xxhash.xxh3_128_digest(words), doc_id, first[i], end[i], words))
+                    part = codes[first[i]:end[i]]
+                    rows.append((anchors[i].astype(np.int64), xxhash.xxh3_128_digest(part.tobytes()), doc_id, first[i], end[i],
+                                 (part >> np.uint64(32)).astype(np.uint32).tobytes()))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
@@ -103,30 +109,40 @@ def _shared_segments(docs: DataFrame, window: int, bitmap) -> DataFrame:
 
 
 def _search(window: int):
+    def matches(index: FmIndex, asked: list) -> pa.RecordBatch:
+        query, first, end = index.earlier_matches([w for *_, w in asked], np.array([owner for _, owner, *_ in asked]), window)
+        return pa.RecordBatch.from_arrays([pa.array([asked[q][2] for q in query.tolist()], pa.binary()),
+                                           pa.array(first, pa.int32()), pa.array(end, pa.int32())], names=["segment", "from", "to"])
+
+    def build(entries: list) -> FmIndex:
+        return FmIndex([w for *_, w in entries], np.array([owner for _, owner, *_ in entries]))
+
+    def own_matches(entries: list, first_owner: dict, n_entries: Counter) -> Iterator[pa.RecordBatch]:
+        """A shard of one block: its entries are its queries. Only segments with the same anchor share a window."""
+        asked = [e for e in entries if first_owner[e[0]] < e[1]]
+        if asked:
+            yield matches(build([e for e in entries if n_entries[e[0]] > 1]), asked)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, index, waiting, first_owner = None, None, [], {}
+        key, index, entries, first_owner, n_entries = None, None, [], {}, Counter()
         for batch in batches:
-            rows = zip(*(batch[c].to_pylist() for c in ("shard", "block", "is_query", "anchor", "owner", "segment", "words")))
-            for (shard, block, is_query), group in groupby(rows, lambda r: r[:3]):
-                if (shard, block) != key:
-                    key, index, waiting, first_owner = (shard, block), None, [], {}
+            rows = zip(*(batch[c].to_pylist() for c in COLUMNS))
+            for (*new_key, is_query), group in groupby(rows, lambda r: r[:4]):
+                if new_key != key:
+                    if key and key[1] == 1:
+                        yield from own_matches(entries, first_owner, n_entries)
+                    key, index, entries, first_owner, n_entries = new_key, None, [], {}, Counter()
+                group = [(anchor, owner, segment, np.frombuffer(words, np.uint32)) for *_, anchor, owner, segment, words in group]
                 if not is_query:
-                    for *_, anchor, owner, segment, words in group:
-                        waiting.append((owner, np.frombuffer(words, np.uint64)))
+                    entries += group
+                    for anchor, owner, *_ in group:
                         first_owner[anchor] = min(owner, first_owner.get(anchor, owner))
-                    continue
-                # Only segments with the same anchor can share a window.
-                asked = [(owner, segment, np.frombuffer(words, np.uint64)) for *_, anchor, owner, segment, words in group
-                         if first_owner.get(anchor, owner) < owner]
-                if not asked:
-                    continue
-                if index is None:
-                    index = FmIndex([w for _, w in waiting], np.array([owner for owner, _ in waiting]))
-                    waiting = []
-                query, first, end = index.earlier_matches([w for *_, w in asked], np.array([o for o, *_ in asked]), window)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([asked[q][1] for q in query.tolist()], pa.binary()), pa.array(first, pa.int32()),
-                     pa.array(end, pa.int32())], names=["segment", "from", "to"])
+                        n_entries[anchor] += 1
+                elif asked := [q for q in group if first_owner.get(q[0], q[1]) < q[1]]:
+                    index = index or build(entries)
+                    yield matches(index, asked)
+        if key and key[1] == 1:
+            yield from own_matches(entries, first_owner, n_entries)
 
     return run
 
@@ -143,20 +159,18 @@ def earlier_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     segments = materialize(_shared_segments(docs, window, bitmap), "passage_segments")
     distinct = materialize(segments.groupBy("anchor", "segment").agg(F.min("doc_id").alias("owner"),
                                                                      F.first("words").alias("words")), "distinct_segments")
-    # A segment that is alone under its anchor has nothing to be compared with.
-    compared = distinct.join(distinct.groupBy("anchor").count().filter("count > 1").select("anchor"), "anchor", "left_semi")
-    n_words = F.octet_length("words") / 8
-    total = compared.agg(F.sum(n_words)).first()[0] or 0
+    n_words = F.octet_length("words") / 4
+    total = distinct.agg(F.sum(n_words)).first()[0] or 0
     shard = F.pmod(F.xxhash64("anchor"), F.lit(int(total // (INDEX_WORDS // 2)) + 1)).alias("shard")
-    blocks = compared.groupBy(shard).agg(F.ceil(F.sum(n_words) / INDEX_WORDS).cast("int").alias("n_blocks"))
-    dealt = compared.select("*", shard).join(blocks, "shard")
-    columns = ["shard", "block", "is_query", "anchor", "owner", "segment", "words"]
+    blocks = distinct.groupBy(shard).agg(F.ceil(F.sum(n_words) / INDEX_WORDS).cast("int").alias("n_blocks"))
+    dealt = distinct.select("*", shard).join(blocks, "shard")
     entries = dealt.withColumn("is_query", F.lit(False)).withColumn("block", F.pmod(F.hash("segment"), "n_blocks"))
-    queries = (dealt.withColumn("is_query", F.lit(True))
+    # The entries of a shard of one block are its queries too and travel once.
+    queries = (dealt.filter("n_blocks > 1").withColumn("is_query", F.lit(True))
                .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))))
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(total // INDEX_WORDS))
-    matches = (entries.select(columns).unionByName(queries.select(columns)).repartition(tasks, "shard", "block")
-               .sortWithinPartitions("shard", "block", "is_query")
+    matches = (entries.select(COLUMNS).unionByName(queries.select(COLUMNS)).repartition(tasks, "shard", "block")
+               .sortWithinPartitions("shard", "n_blocks", "block", "is_query")
                .mapInArrow(_search(window), "segment binary, from int, to int"))
     parts = matches.groupBy("segment").agg(F.collect_set(F.struct("from", "to")).alias("parts"))
     found = distinct.select("segment", "owner").join(parts, "segment", "left")

@@ -110,21 +110,22 @@ def test_exact_groups(docs, texts):
                 assert bytes(got[i].digest) == hashlib.sha256(t.encode()).digest()
 
 
-def test_earlier_passages_go(docs, texts):
-    for window in (50, 8):
-        first = {}
-        for i in sorted(texts):
-            w = words(texts[i])
-            for s in range(len(w) - window + 1):
-                first.setdefault(tuple(w[s:s + window]), i)
-        got = by_id(passages.drop_earlier_passages(docs, window))
-        for i, t in texts.items():
-            w, gone = words(t), set()
-            for s in range(len(w) - window + 1):
-                if first[tuple(w[s:s + window])] < i:
-                    gone.update(range(s, s + window))
-            assert got[i].text == " ".join(x for j, x in enumerate(w) if j not in gone)
-            assert (got[i].n_words, got[i].n_removed) == (len(w), len(gone))
+@pytest.mark.parametrize("window, index_words", [(50, passages.INDEX_WORDS), (8, passages.INDEX_WORDS), (8, 300)])
+def test_earlier_passages_go(docs, texts, monkeypatch, window, index_words):
+    monkeypatch.setattr(passages, "INDEX_WORDS", index_words)  # a small one cuts shards into blocks
+    first = {}
+    for i in sorted(texts):
+        w = words(texts[i])
+        for s in range(len(w) - window + 1):
+            first.setdefault(tuple(w[s:s + window]), i)
+    got = by_id(passages.drop_earlier_passages(docs, window))
+    for i, t in texts.items():
+        w, gone = words(t), set()
+        for s in range(len(w) - window + 1):
+            if first[tuple(w[s:s + window])] < i:
+                gone.update(range(s, s + window))
+        assert got[i].text == " ".join(x for j, x in enumerate(w) if j not in gone)
+        assert (got[i].n_words, got[i].n_removed) == (len(w), len(gone))
 
 
 def test_tokens_equal_the_reference_encoder_and_decode(spark, docs, texts):
