@@ -138,6 +138,17 @@ def test_land_movie_lines_rerun_adds_nothing(spark, sf_small, scratch):
     assert first == second and first["good"] + first["bad"] == lines.count()
 
 
+def test_landing_jobs_write_their_tables(spark, sf_small, scratch):
+    paths = [os.path.join(scratch, name) for name in ("movies", "bad_lines", "clean", "bad_ratings")]
+    for _ in range(2):  # a rerun of the load adds nothing
+        movies = ingest.movies_csv_load_job(spark, sf_small, table_path=paths[0], quarantine_path=paths[1])
+    n_lines = load(spark, sf_small, "movie_csv_lines").count()
+    assert movies.count() + spark.read.parquet(paths[1]).count() == n_lines
+    checked = ingest.ratings_validation_job(spark, sf_small, clean_path=paths[2], quarantine_path=paths[3])
+    assert checked.count() == load(spark, sf_small, "ratings").count()
+    assert spark.read.parquet(paths[3]).filter("reason is null").isEmpty()
+
+
 def test_route_ratings_counts(spark, sf_small, scratch):
     checked = ingest.ratings_validation(load(spark, sf_small, "ratings"))
     counts = {r.reason: r.n_rows for r in ingest.route_ratings(
