@@ -102,7 +102,9 @@ class FmIndex:
 
         Each search goes backwards from an end as far as such a sequence reaches. Where
         it stops, every longer part fails too, so the next end can be as far back as
-        ``least`` words beyond that place.
+        ``least`` words beyond that place. Long queries are searched in pieces of twice
+        ``least`` words, side by side, which overlap so that each run of ``least`` words is
+        whole in one of them; a longer part is then returned as several that overlap or touch.
         """
         sizes = np.fromiter(map(len, queries), np.int64, len(queries))
         offsets = np.cumsum(sizes) - sizes
@@ -110,13 +112,15 @@ class FmIndex:
         codes = np.searchsorted(self.words, flat)
         codes[codes == len(self.words)] = 0
         codes = np.where(self.words[codes] == flat, codes + 1, 0)
-        query = np.flatnonzero(sizes >= least)
-        end = sizes[query]
+        n_pieces = np.where(sizes >= least, (sizes - least) // (least + 1) + 1, 0)
+        query = np.repeat(np.arange(len(queries)), n_pieces)
+        floor = (np.arange(len(query)) - np.repeat(np.cumsum(n_pieces) - n_pieces, n_pieces)) * (least + 1)
+        end = np.minimum(floor + 2 * least, sizes[query])
         place = end - 1
         low, high = np.zeros(len(query), np.int64), np.full(len(query), self.starts[-1])
         found = []
         while len(query):
-            symbol = np.where(place >= 0, codes[offsets[query] + np.maximum(place, 0)], 0)
+            symbol = np.where(place >= floor, codes[offsets[query] + np.maximum(place, 0)], 0)
             both = self.tree.count_before(np.concatenate([symbol, symbol]), np.concatenate([low, high]))
             low, high = self.starts[symbol] + both[:len(query)], self.starts[symbol] + both[len(query):]
             longer = (symbol > 0) & (high > low)
@@ -128,7 +132,7 @@ class FmIndex:
             end = np.where(stop, np.minimum(end - 1, place + least), end)
             low, high = np.where(stop, 0, low), np.where(stop, self.starts[-1], high)
             # A search that reached the first word has seen everything before its end.
-            live = ~stop | ((place >= 0) & (end >= least))
+            live = ~stop | ((place >= floor) & (end - floor >= least))
             place = np.where(stop, end - 1, place - 1)
-            query, end, place, low, high = (x[live] for x in (query, end, place, low, high))
+            query, floor, end, place, low, high = (x[live] for x in (query, floor, end, place, low, high))
         return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 3

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelstat.llm import (byte_bpe, exact_dedup, language, line_dedup, mixing, passages, quality, sharding, simhash,
                           toxicity)
 from reelstat.llm.components import component_roots
+from reelstat.llm.fm_index import FmIndex
 
 SCHEMA = "doc_id long, text string, source string, word string, pos int"
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -128,6 +129,19 @@ def test_earlier_passages_go(docs, texts, monkeypatch, window, index_words):
         assert (got[i].n_words, got[i].n_removed) == (len(w), len(gone))
 
 
+def test_index_finds_all_parts_of_long_sequences():
+    """Made-up sequences of few different words, so that parts recur at every length."""
+    rng, least = np.random.default_rng(5), 6
+    sequences = [rng.integers(0, 3, n).astype(np.uint32) for n in (40, 5, 90, 6, 300, 13)]
+    owners = np.array([4, 1, 9, 2, 7, 8])
+    query, start, end = FmIndex(sequences, owners).earlier_matches(sequences, owners, least)
+    for q, sequence in enumerate(sequences):
+        earlier = {tuple(s[i:i + least]) for s, o in zip(sequences, owners) if o < owners[q] for i in range(len(s) - least + 1)}
+        want = {j for i in range(len(sequence) - least + 1) if tuple(sequence[i:i + least]) in earlier
+                for j in range(i, i + least)}
+        assert want == {j for i, a, b in zip(query, start, end) if i == q for j in range(a, b)}
+
+
 def test_tokens_equal_the_reference_encoder_and_decode(spark, docs, texts):
     bpe = byte_bpe.ByteBpe(spark)
     with open(byte_bpe.os.path.join(byte_bpe.os.environ["TOKENIZER_DIR"], byte_bpe.DEFAULT_RANK_FILE), "rb") as f:
