@@ -5,7 +5,7 @@ the adjacent pair with the lowest rank, leftmost on ties, becomes one token unti
 pair has a rank. The ranks of a piece's live pairs stand in a segment tree over its
 byte positions whose root is always the next merge, so a merge costs a few
 logarithmic updates, and a piece of a million letters is no worse per byte than a
-word. Pieces recur, so each task remembers those it has encoded, up to a bound.
+word. Pieces recur, so each Python worker remembers those it has encoded, up to a bound.
 """
 
 from __future__ import annotations
@@ -13,16 +13,18 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Pieces that a task remembers at most (about 200 bytes each).
+# Pieces that a worker remembers at most (about 200 bytes each).
 REMEMBERED_PIECES = 500_000
 # Texts that become one Arrow array at most, so that long texts don't add up.
 TEXTS_AT_ONCE = 256
@@ -170,6 +172,30 @@ class PieceMerger:
             self.known.update(zip([p for p, _ in group], self.merge([b for _, b in group], width)))
 
 
+def join_tokens(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
+    """The joined bytes of each list's tokens, where ``tokens`` has a token at its id."""
+    found = tokens.take(lists.flatten())
+    if found.null_count:
+        raise ValueError("a token id is not in the vocabulary")
+    # The tokens' bytes already lie one after another, so only the texts' ends are set anew.
+    ends = np.cumsum([0, *pc.list_value_length(lists).fill_null(0).to_pylist()])
+    _, offsets, letters = found.buffers()
+    places = np.frombuffer(offsets, np.int32)[found.offset + ends] if len(found) else np.zeros(len(ends), np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(places), letters or pa.py_buffer(b"")])
+
+
+# A Python worker serves many tasks, which share its tables and the pieces it remembers.
+@lru_cache(maxsize=1)
+def _piece_merger(rank_file: bytes) -> PieceMerger:
+    return PieceMerger(read_ranks(rank_file))
+
+
+@lru_cache(maxsize=1)
+def _token_table(rank_file: bytes) -> pa.BinaryArray:
+    token = {rank: token for token, rank in read_ranks(rank_file).items()}
+    return pa.array([token.get(i) for i in range(max(token) + 1)], pa.binary())
+
+
 class ByteBpe:
     """Column functions for one vocabulary.
 
@@ -190,7 +216,7 @@ class ByteBpe:
         ranks_file, pattern = self._ranks, self._pattern
 
         def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            pieces, merger = regex.compile(pattern), PieceMerger(read_ranks(ranks_file.value))
+            pieces, merger = regex.compile(pattern), _piece_merger(ranks_file.value)
             for texts in arrays:
                 done = []
                 for first in range(0, len(texts), TEXTS_AT_ONCE):
@@ -210,8 +236,8 @@ class ByteBpe:
         ranks_file = self._ranks
 
         def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            token = {rank: token for token, rank in read_ranks(ranks_file.value).items()}
+            tokens = _token_table(ranks_file.value)
             for lists in arrays:
-                yield pa.array([b"".join(map(token.__getitem__, ids.as_py() or ())) for ids in lists], pa.binary())
+                yield join_tokens(lists, tokens)
 
         return F.arrow_udf(run, "binary")(ids)

@@ -7,6 +7,7 @@ import string
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -142,6 +143,17 @@ def test_index_finds_all_parts_of_long_sequences():
         assert want == {j for i, a, b in zip(query, start, end) if i == q for j in range(a, b)}
 
 
+def test_tokens_are_joined_for_null_empty_and_sliced_lists():
+    tokens = pa.array([b"a", None, b"bc", b"\xff"], pa.binary())
+    lists = pa.array([[3], None, [2, 0], [], [0]], pa.list_(pa.int32()))
+    assert byte_bpe.join_tokens(lists, tokens).to_pylist() == [b"\xff", b"", b"bca", b"", b"a"]
+    assert byte_bpe.join_tokens(lists[1:4], tokens).to_pylist() == [b"", b"bca", b""]
+    assert byte_bpe.join_tokens(lists[:0], tokens).to_pylist() == []
+    for unknown in (1, 4, -1, None):
+        with pytest.raises((ValueError, IndexError)):
+            byte_bpe.join_tokens(pa.array([[0, unknown]], pa.list_(pa.int32())), tokens)
+
+
 def test_tokens_equal_the_reference_encoder_and_decode(spark, docs, texts):
     bpe = byte_bpe.ByteBpe(spark)
     with open(byte_bpe.os.path.join(byte_bpe.os.environ["TOKENIZER_DIR"], byte_bpe.DEFAULT_RANK_FILE), "rb") as f:
