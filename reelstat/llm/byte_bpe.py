@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces that a worker remembers at most (about 200 bytes each).
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 250_000
 # Texts that become one Arrow array at most, so that long texts don't add up.
 TEXTS_AT_ONCE = 256
 NO_PAIR = 1 << 62
