@@ -29,7 +29,6 @@ STRATEGIES = ("auto", "broadcast", "shuffle", "merge", "shuffle_hash", "salted")
 # A broadcast side is held in memory by every executor; cap it by rows.
 DEFAULT_MAX_BROADCAST_ROWS = 5_000_000
 DEFAULT_HOT_FRACTION = 0.01
-DEFAULT_SALT_BUCKETS = 32
 
 
 def _keys(on) -> list[str]:
@@ -41,10 +40,10 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) ->
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def hot_keys(df: DataFrame, on, min_fraction: float = DEFAULT_HOT_FRACTION) -> list[tuple]:
-    """Key values holding at least ``min_fraction`` of the rows of ``df``.
+def hot_keys(df: DataFrame, on, min_fraction: float = DEFAULT_HOT_FRACTION) -> dict[tuple, float]:
+    """Key values holding at least ``min_fraction`` of the rows of ``df``, and their shares.
 
-    There can be at most ``1 / min_fraction`` of them, so the list is bounded.
+    There can be at most ``1 / min_fraction`` of them, so the result is bounded.
     Rows with a NULL key are ignored (they never match in an equi-join). A
     single key column is found in one pass with the ``approx_top_k``
     frequent-items sketch (the choice only affects how work is spread, never
@@ -57,14 +56,15 @@ def hot_keys(df: DataFrame, on, min_fraction: float = DEFAULT_HOT_FRACTION) -> l
         row = non_null.agg(F.expr(f"approx_top_k(`{keys[0]}`, {k}, {max(10_000, 4 * k)})").alias("_top"),
                            F.count(F.lit(1)).alias("_n")).collect()[0]
         threshold = min_fraction * row["_n"]
-        return [(item["item"],) for item in (row["_top"] or []) if row["_n"] and item["count"] >= threshold]
+        return {(item["item"],): item["count"] / row["_n"] for item in (row["_top"] or [])
+                if row["_n"] and item["count"] >= threshold}
     total = non_null.count()
     if total == 0:
-        return []
+        return {}
     threshold = max(1, int(min_fraction * total))
     rows = (non_null.groupBy(*keys).count()
-            .filter(F.col("count") >= threshold).select(*keys).collect())
-    return [tuple(r) for r in rows]
+            .filter(F.col("count") >= threshold).select(*keys, "count").collect())
+    return {tuple(r)[:-1]: r[-1] / total for r in rows}
 
 
 def _is_hot(keys: list[str], hot: list[tuple]):
@@ -81,14 +81,29 @@ def _is_hot(keys: list[str], hot: list[tuple]):
     return cond
 
 
+def _salt_buckets(df: DataFrame, keys: list[str], hot: dict[tuple, float], buckets: int | None):
+    """Salt buckets of a row's key: 1 unless it is hot, else ``buckets``, by default as many
+    as the key's share of the shuffle partitions, rounded up to a power of two."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys_by_count: dict[int, list[tuple]] = {}
+    for key, share in hot.items():
+        count = buckets or max(2, 1 << (math.ceil(share * partitions) - 1).bit_length())
+        keys_by_count.setdefault(count, []).append(key)
+    found = F.lit(1)
+    for count, group in keys_by_count.items():
+        found = F.when(_is_hot(keys, group), count).otherwise(found)
+    return found
+
+
 def salted_join(large: DataFrame, small: DataFrame, on, how: str = "inner",
-                hot: list[tuple] | None = None, buckets: int = DEFAULT_SALT_BUCKETS,
+                hot: dict[tuple, float] | None = None, buckets: int | None = None,
                 min_fraction: float = DEFAULT_HOT_FRACTION, hint: str | None = None) -> DataFrame:
     """Inner or left join of ``large`` to ``small`` with hot keys split over salt buckets.
 
     A hot key's rows on the large side are spread by a hash of the whole row, so
     the placement is deterministic and a re-run task sends every row to the same
-    bucket. The small side's rows of that key are copied once per bucket.
+    bucket. The small side's rows of that key are copied once per bucket. A key gets
+    ``buckets`` of them, or by default a number that follows its share of the rows.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
@@ -100,13 +115,10 @@ def salted_join(large: DataFrame, small: DataFrame, on, how: str = "inner",
     if not hot:
         return large.join(small, keys, how)
     salt = "_salt"
-    large_s = large.withColumn(
-        salt, F.when(_is_hot(keys, hot),
-                     F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.lit(buckets)))
-        .otherwise(F.lit(0)).cast("int"))
-    small_s = small.withColumn(
-        salt, F.explode(F.when(_is_hot(keys, hot), F.sequence(F.lit(0), F.lit(buckets - 1)))
-                        .otherwise(F.array(F.lit(0)))))
+    count = _salt_buckets(large, keys, hot, buckets)
+    row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
+    large_s = large.withColumn(salt, F.pmod(row_hash, count).cast("int"))
+    small_s = small.withColumn(salt, F.explode(F.sequence(F.lit(0), count - 1)))
     if hint:
         small_s = small_s.hint(hint)
     return large_s.join(small_s, keys + [salt], how).drop(salt)
@@ -114,7 +126,7 @@ def salted_join(large: DataFrame, small: DataFrame, on, how: str = "inner",
 
 def equi_join(left: DataFrame, right: DataFrame, on, how: str = "inner", strategy: str = "auto",
               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-              salt_buckets: int = DEFAULT_SALT_BUCKETS,
+              salt_buckets: int | None = None,
               hot_fraction: float = DEFAULT_HOT_FRACTION) -> DataFrame:
     """Join ``left`` (the large side) to ``right`` on key columns ``on``.
 

@@ -3,15 +3,12 @@ instead of exact distinct counts, sorts or full scans where the answer allows.""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.operators.sketches import distinct_through_mapping, frequent_items
 from reelstat.plans.common import labelled, load, rated
 
-# percentile_approx accuracy: rank error at most n / accuracy, i.e. 0.1% of n.
-QUANTILE_ACCURACY = 1000
-
 
 def approx_distinct_raters_per_genre(ratings: DataFrame, genres: DataFrame) -> DataFrame:
     """Estimated distinct raters per genre (within 5%; exact under 100).
@@ -24,16 +21,21 @@ def approx_distinct_raters_per_genre(ratings: DataFrame, genres: DataFrame) -> D
 
 
 def approx_rating_quantiles_per_genre(ratings: DataFrame, genres: DataFrame) -> DataFrame:
-    """Approximate quartiles of the rating values per genre.
+    """Quartiles of the rating values per genre, each a value that occurs.
 
-    ``percentile_approx`` keeps one fixed-size sketch per genre and merges the
-    per-task sketches, so no genre's pairs are ever sorted or gathered.
+    Ratings are counted per movie and value before they meet the genres, so the join
+    is as small as the catalogue. Each quartile is the first value whose cumulative
+    count reaches its rank; star ratings have few distinct values per genre to sort.
     """
-    pairs = rated(ratings).select("movie_id", "rating").join(labelled(genres), "movie_id")
-    q = F.percentile_approx("rating", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
-    agg = pairs.groupBy("genre").agg(q.alias("_q"))
-    return agg.select("genre", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
-                      F.col("_q")[2].alias("q75"))
+    counts = rated(ratings).groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("_n"))
+    values = (counts.join(labelled(genres), "movie_id")
+              .groupBy("genre", "rating").agg(F.sum("_n").alias("_n")))
+    genre = Window.partitionBy("genre")
+    ranked = values.select("genre", "rating", F.sum("_n").over(genre.orderBy("rating")).alias("_rank"),
+                           F.sum("_n").over(genre).alias("_total"))
+    quartile = lambda q: F.min(F.when(F.col("_rank") >= F.ceil(F.col("_total") * q), F.col("rating")))
+    return ranked.groupBy("genre").agg(quartile(0.25).alias("q25"), quartile(0.5).alias("q50"),
+                                       quartile(0.75).alias("q75"))
 
 
 def sampled_genre_mean_rating(ratings: DataFrame, genres: DataFrame, fraction: float = 0.1,

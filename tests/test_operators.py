@@ -112,7 +112,7 @@ def test_join_strategies_agree_and_null_keys_never_match(spark):
 def test_hot_keys_and_salted_join_plan(spark):
     large = spark.range(1000).select(F.when(F.col("id") < 400, 7).otherwise(F.col("id")).alias("k"))
     small = spark.createDataFrame([(7, "hot"), (900, "cold")], "k long, v string")
-    assert hot_keys(large, "k", 0.1) == [(7,)]
+    assert list(hot_keys(large, "k", 0.1)) == [(7,)]
     joined = salted_join(large, small, "k", hint="merge")
     assert joined.count() == 401
     plan = joined._jdf.queryExecution().executedPlan().toString()

@@ -102,7 +102,7 @@ def test_approximate_answers_within_bounds(spark, data_root):
             assert abs(sample[g].mean_est - m) <= 0.02 * m
 
 
-def test_quantiles_within_rank_tolerance(spark, sf_small):
+def test_quartiles_have_their_ranks(spark, sf_small):
     ratings, genres = load(spark, sf_small, "ratings", "movie_genres")
     pairs = (ratings.filter("rating IS NOT NULL AND movie_id IS NOT NULL")
              .join(genres.filter("genre IS NOT NULL"), "movie_id"))
@@ -114,8 +114,7 @@ def test_quantiles_within_rank_tolerance(spark, sf_small):
         n = len(xs)
         for q, v in ((0.25, row.q25), (0.5, row.q50), (0.75, row.q75)):
             target = -(-int(q * n * 1e9) // int(1e9)) if q * n != int(q * n) else int(q * n)
-            ranks = [i + 1 for i, x in enumerate(xs) if x == v]
-            assert any(abs(k - target) <= 0.01 * n + 1e-9 for k in ranks)
+            assert v == xs[target - 1]
 
 
 def test_similar_users_are_exact_and_complete(spark, sf_small):
