@@ -95,10 +95,13 @@ def _shares(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(places), np.concatenate(shares)
 
 
-def fit_quality(texts: Iterator[tuple[bytes, int]], batch: int = 256, epochs: int = 12) -> QualityModel:
+def fit_quality(texts: Iterator[tuple[bytes, int]], odds: float | None = None, batch: int = 256,
+                epochs: int = 12) -> QualityModel:
     """Train on (text, 1 for good or 0 for poor) pairs; every fifth pair calibrates.
 
-    Both classes weigh alike in training; calibration restores their true share.
+    Both classes weigh alike in training; calibration restores their share of the pairs.
+    ``odds`` is the number of good texts for each poor one where the model will be used,
+    if the pairs were drawn with other odds.
     """
     pairs = [(_shares(text), y) for text, y in texts]
     train, held = [p for i, p in enumerate(pairs) if i % 5], pairs[::5]
@@ -130,14 +133,21 @@ def fit_quality(texts: Iterator[tuple[bytes, int]], batch: int = 256, epochs: in
         curve = a.T @ (a * (p * (1 - p))[:, None]) + 1e-6 * np.eye(2)
         step = np.linalg.solve(curve, a.T @ (p - target))
         scale -= step / max(1.0, np.abs(step).max() / 5)
+    if odds is not None:
+        n_good = sum(y for _, y in pairs)
+        scale[1] += np.log(odds * (len(pairs) - n_good) / n_good)
     return QualityModel(theta.reshape(2, BUCKETS), *map(float, scale))
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
     """Fit a model to ``docs`` (doc_id, text) and ``labels`` (doc_id, quality), on at most
-    ``sample`` rows of each class, chosen by a hash of the id. Without rows of both
-    classes the model finds every text good."""
+    ``sample`` rows of each class, chosen by a hash of the id. Probabilities follow the
+    classes' shares of all labelled rows, however many of them are sampled. Without rows
+    of both classes the model finds every text good."""
     labelled = labels.filter("quality in (0, 1)").select("doc_id", "quality").join(docs.select("doc_id"), "doc_id")
+    n_good, n_poor = labelled.agg(F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)).first()
+    if not n_good or not n_poor:
+        return QualityModel()
     picked = [labelled.filter(F.col("quality") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for y in (0, 1)]
     rows = (docs.select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
             .select("quality", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id").alias("order"), "doc_id"))
@@ -145,7 +155,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Q
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = sorted((order, text.encode(), y) for b in batches for order, text, y in
                        zip(b["order"].to_pylist(), b["text"].to_pylist(), b["quality"].to_pylist()))
-        model = fit_quality((text, y) for _, text, y in pairs)
+        model = fit_quality(((text, y) for _, text, y in pairs), n_good / n_poor)
         weights = b"" if model.weights is None else model.weights.tobytes()
         yield pa.RecordBatch.from_pylist([{"weights": weights, "slope": model.slope, "offset": model.offset}])
 

@@ -231,6 +231,16 @@ def test_quality_statistics_and_held_out_accuracy(spark, docs, texts):
         assert r.base_failed == (len(w) < 10 or 100 * len(repeated) > 20 * len(w)) and not (r.base_failed and r.kept)
 
 
+def test_quality_odds_do_not_depend_on_the_sample_size(spark):
+    # One text in ten is poor, and no word tells which: the probability is the share of good ones.
+    rng = random.Random(6)
+    rows = [(i, " ".join("".join(rng.choices("aeinrst", k=2)) for _ in range(40)), int(i % 10 > 0)) for i in range(3000)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, quality int").cache()
+    for sample in (300, 3000):
+        judged = quality.judge_quality(labelled, quality.train_quality(labelled, labelled, sample))
+        assert judged.agg(F.median("probability")).first()[0] == pytest.approx(0.9, abs=0.05)
+
+
 def test_toxicity_finds_unseen_cases(spark):
     # Made-up insults, so that the test has something to find.
     rng = random.Random(3)
