@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.llm.text import ASCII_SPACE
+from reelstat.session import materialize
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS, MAX_REPEATED_PERCENT, REPEAT_WINDOW = 10, 20, 5
@@ -151,7 +152,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Q
     picked = [labelled.filter(F.col("quality") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for y in (0, 1)]
     rows = (docs.select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
             .select("quality", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id").alias("order"), "doc_id"))
-    # One task trains, so the sample's texts never pass through the driver.
+    # One task trains, so the sample's texts never pass through the driver. It reads them
+    # from a table of their own; otherwise it would scan all documents by itself.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = sorted((order, text.encode(), y) for b in batches for order, text, y in
                        zip(b["order"].to_pylist(), b["text"].to_pylist(), b["quality"].to_pylist()))
@@ -159,7 +161,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Q
         weights = b"" if model.weights is None else model.weights.tobytes()
         yield pa.RecordBatch.from_pylist([{"weights": weights, "slope": model.slope, "offset": model.offset}])
 
-    fitted = rows.coalesce(1).mapInArrow(run, "weights binary, slope double, offset double").first()
+    fitted = materialize(rows, "quality_sample").coalesce(1).mapInArrow(run, "weights binary, slope double, offset double").first()
     if fitted is None:
         return QualityModel()
     weights = np.frombuffer(bytes(fitted["weights"]), np.float32).reshape(2, BUCKETS) if fitted["weights"] else None

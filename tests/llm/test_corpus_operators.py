@@ -1,6 +1,7 @@
 """The corpus operators against brute force, on small invented texts with odd rows."""
 
 import hashlib
+import os
 import random
 import re
 import string
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from reelstat.llm import (byte_bpe, exact_dedup, language, line_dedup, mixing, passages, quality, sharding, simhash,
@@ -241,6 +243,17 @@ def test_quality_odds_do_not_depend_on_the_sample_size(spark):
         assert judged.agg(F.median("probability")).first()[0] == pytest.approx(0.9, abs=0.05)
 
 
+def test_quality_training_scans_documents_in_many_tasks(spark, scratch):
+    def read(ids: pa.Array) -> pa.Array:
+        open(os.path.join(scratch, str(TaskContext.get().taskAttemptId())), "w").close()
+        return pa.array([f"text {i}" for i in ids], pa.string())
+
+    ids = spark.range(0, 80, 1, 4).withColumnRenamed("id", "doc_id")
+    quality.train_quality(ids.withColumn("text", F.arrow_udf(read, "string")("doc_id")),
+                          ids.withColumn("quality", F.col("doc_id") % 2))
+    assert len(os.listdir(scratch)) == 4
+
+
 def test_toxicity_finds_unseen_cases(spark):
     # Made-up insults, so that the test has something to find.
     rng = random.Random(3)
