@@ -1,7 +1,7 @@
 """Quality rules: text statistics with fixed limits, then a classifier.
 
 The classifier is a logistic regression over hashed n-grams, words (one and two) and
-bytes (three), trained on rows labelled good or poor. A part of those rows is kept
+characters (three), trained on rows labelled good or poor. A part of those rows is kept
 back to calibrate its output to a probability, so that a fixed threshold means the same
 after each training.
 """
@@ -28,7 +28,7 @@ KEEP_PROBABILITY = 0.3
 BUCKET_BITS = 15
 BUCKETS = 1 << BUCKET_BITS
 SAMPLE = 3000
-_KNUTH = np.uint32(2654435761)
+_KNUTH, _PRIME = np.uint32(2654435761), np.uint32(16777619)
 
 
 def repeated_words(words: list[bytes], window: int = REPEAT_WINDOW) -> int:
@@ -60,10 +60,10 @@ def text_statistics(text: str, words: list[bytes]) -> tuple[int, int, int, int,
             len(lines) - len(set(lines)), repeated_words(words))
 
 
-def ngram_buckets(text: bytes, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash buckets of the byte trigrams and of the words and word pairs of a text."""
-    b = np.frombuffer(text, np.uint8).astype(np.uint32)
-    grams = (b[:-2] | b[1:-1] << np.uint32(8) | b[2:] << np.uint32(16)) if len(b) > 2 else b[:0]
+def ngram_buckets(text: str, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash buckets of the trigrams of code points and of the words and word pairs of a text."""
+    c = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    grams = (c[:-2] * _PRIME + c[1:-1]) * _PRIME + c[2:]
     codes = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
     pairs = codes[:-1] * np.uint32(31) + codes[1:]
     shift = np.uint32(32 - BUCKET_BITS)
@@ -72,31 +72,31 @@ def ngram_buckets(text: bytes, words: list[bytes]) -> tuple[np.ndarray, np.ndarr
 
 @dataclass
 class QualityModel:
-    """Weights by hash bucket: the byte n-grams' mean and the word n-grams' mean, and a bias,
+    """Weights by hash bucket: the character n-grams' mean and the word n-grams' mean, and a bias,
     scaled to a probability by ``slope`` and ``offset``. Without weights every text is good."""
 
     weights: np.ndarray | None = None
     slope: float = 1.0
     offset: float = 0.0
 
-    def probability(self, text: bytes, words: list[bytes]) -> float:
+    def probability(self, text: str, words: list[bytes]) -> float:
         if self.weights is None:
             return 1.0
         total = sum(float(self.weights[i, b].mean()) for i, b in enumerate(ngram_buckets(text, words)) if len(b))
         return float(1 / (1 + np.exp(-np.clip(self.slope * total + self.offset, -50, 50))))
 
 
-def _shares(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _shares(text: str) -> tuple[np.ndarray, np.ndarray]:
     """A text's n-grams as places in the flat weights, and the share of each."""
     places, shares = [], []
-    for part, buckets in enumerate(ngram_buckets(text, text.split())):
+    for part, buckets in enumerate(ngram_buckets(text, text.encode().split())):
         found, times = np.unique(buckets, return_counts=True)
         places.append(found.astype(np.int32) + part * BUCKETS)
         shares.append((times / max(1, len(buckets))).astype(np.float32))
     return np.concatenate(places), np.concatenate(shares)
 
 
-def fit_quality(texts: Iterator[tuple[bytes, int]], odds: float | None = None, batch: int = 256,
+def fit_quality(texts: Iterator[tuple[str, int]], odds: float | None = None, batch: int = 256,
                 epochs: int = 12) -> QualityModel:
     """Train on (text, 1 for good or 0 for poor) pairs; every fifth pair calibrates.
 
@@ -155,7 +155,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Q
     # One task trains, so the sample's texts never pass through the driver. It reads them
     # from a table of their own; otherwise it would scan all documents by itself.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = sorted((order, text.encode(), y) for b in batches for order, text, y in
+        pairs = sorted((order, text, y) for b in batches for order, text, y in
                        zip(b["order"].to_pylist(), b["text"].to_pylist(), b["quality"].to_pylist()))
         model = fit_quality(((text, y) for _, text, y in pairs), n_good / n_poor)
         weights = b"" if model.weights is None else model.weights.tobytes()
@@ -181,11 +181,10 @@ def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
             rows = []
             for value in batch["text"]:
                 text = value.as_py() or ""
-                letters = text.encode()
-                words = letters.split()
+                words = text.encode().split()
                 found = text_statistics(text, words)
                 failed = found[0] < MIN_WORDS or 100 * found[4] > MAX_REPEATED_PERCENT * found[0]
-                good = model.probability(letters, words)
+                good = model.probability(text, words)
                 rows.append((*found, failed, good, not failed and good >= KEEP_PROBABILITY))
             columns = [batch["doc_id"], *(pa.array(c, k) for c, k in zip(
                 zip(*rows), [pa.int64()] * 5 + [pa.bool_(), pa.float64(), pa.bool_()]))] if rows else None

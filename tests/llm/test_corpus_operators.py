@@ -254,6 +254,13 @@ def test_quality_training_scans_documents_in_many_tasks(spark, scratch):
     assert len(os.listdir(scratch)) == 4
 
 
+def test_character_trigrams_span_three_letters_of_any_script():
+    for text in ("abcde", "åäöüé", "漢字仮名交", "𐐀𐐁𐐂𐐃𐐄"):
+        grams = quality.ngram_buckets(text, [])[0]
+        assert len(grams) == 3 and grams[0] != quality.ngram_buckets(text[:2] + text[3], [])[0][0]
+    assert [len(quality.ngram_buckets(text, [])[0]) for text in ("", "漢", "漢字")] == [0, 0, 0]
+
+
 def test_toxicity_finds_unseen_cases(spark):
     # Made-up insults, so that the test has something to find.
     rng = random.Random(3)
