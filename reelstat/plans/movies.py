@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelstat.functions.ratings import is_star
 from reelstat.operators.aggregates import conditional_share
-from reelstat.operators.ranking import global_top_k
+from reelstat.operators.ranking import global_top_k, number_rows
 from reelstat.plans.common import load, rated
 
 
@@ -109,9 +109,10 @@ def normalised_leaderboard(ratings: DataFrame, movies: DataFrame, min_ratings: i
     scores = (given.filter(F.col("movie_id").isNotNull()).join(users, "user_id").groupBy("movie_id")
               .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg(z).alias("mean_z")).filter(F.col("n_ratings") >= min_ratings))
     titles = movies.groupBy("movie_id").agg(F.min("title").alias("title"))
-    best_first = Window.orderBy(F.round("mean_z", 9).desc(), F.desc("n_ratings"), "movie_id")
-    return (scores.join(titles, "movie_id", "left")
-            .select(F.row_number().over(best_first).alias("rank"), "movie_id", "title", "n_ratings", "mean_z"))
+    ranked = number_rows(scores, F.round("mean_z", 9).desc(), F.desc("n_ratings"), "movie_id")
+    return (ranked.join(titles, "movie_id", "left")
+            .select(F.col("position").cast("int").alias("rank"), "movie_id", "title", "n_ratings", "mean_z")
+            .orderBy("rank"))
 
 
 def normalised_leaderboard_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:

@@ -68,7 +68,10 @@ def test_leaderboard_ignores_a_users_general_level(spark):
     rows = [(u, m, r + shift, 0) for u, shift in ((1, 0.0), (2, 2.0)) for m, r in ((10, 1.0), (20, 2.0), (30, 3.0))]
     rows += [(3, 10, 5.0, 0), (3, 20, 5.0, 0), (3, None, 5.0, 0), (4, 10, None, 0)]
     got = movies.normalised_leaderboard(spark.createDataFrame(rows, schemas.RATINGS),
-                                        spark.createDataFrame([movie(30, "b"), movie(30, "a")], schemas.MOVIES), 2).collect()
+                                        spark.createDataFrame([movie(30, "b"), movie(30, "a")], schemas.MOVIES), 2)
+    # A ranking function over all movies would sort them in one task.
+    assert "row_number" not in got._jdf.queryExecution().optimizedPlan().toString()
+    got = got.collect()
     assert [(r["rank"], r.movie_id, r.title, r.n_ratings) for r in got] == [(1, 30, "a", 2), (2, 20, None, 3), (3, 10, None, 3)]
     assert got[0].mean_z == pytest.approx(1.5 ** 0.5) and got[2].mean_z == pytest.approx(-(1.5 ** 0.5) * 2 / 3)
 
