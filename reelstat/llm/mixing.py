@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.llm.text import count_words
-from reelstat.session import materialize
+from reelstat.session import materialize, materialize_with_keys
 
 NEWTON_STEPS = 64
 # Documents up to this length settle what rounding the longer ones leaves over, one
@@ -91,18 +91,20 @@ def _copies_per_length(lengths: DataFrame, max_copies: int) -> DataFrame:
     return long.select("source_key", "size", "copies").unionByName(settled.select("source_key", "l.size", "l.copies"))
 
 
-def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copies: int = 3) -> DataFrame:
+def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copies: int = 3,
+             keys: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id, size, source_size, target, copies``, one row per row of ``docs``.
 
     ``size`` is the number of words (null text: 0), ``source_size`` and ``target``
     are those of the row's source (see :func:`source_targets`), ``copies`` is how
     often the mix takes the document, 0 to ``max_copies``. Documents without words
     are not taken. A null source is a source of its own. Equal input gives equal
-    output; repeated ids are separate documents that may get different numbers.
+    output; repeated ids are separate documents that may get different numbers. ``keys``
+    are more columns of ``docs`` to return, which tell such rows apart.
     """
     # A key that is never null, so that the null source joins like the others.
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    sized = materialize(docs.select("doc_id", F.col("source").cast("string").alias("source"), key.alias("source_key"),
+    sized = materialize(docs.select("doc_id", *keys, F.col("source").cast("string").alias("source"), key.alias("source_key"),
                                     count_words(F.col("text")).alias("size")), "document_sizes")
     lengths = sized.groupBy("source", "source_key", "size").agg(F.count(F.lit(1)).alias("n_docs"))
     sources = lengths.groupBy("source", "source_key").agg(F.sum(F.col("size") * F.col("n_docs")).alias("source_size"))
@@ -119,7 +121,7 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copies:
 
     group = ["source_key", "size", "group"]
     together = Window.partitionBy(*group)
-    shuffled = together.orderBy(F.xxhash64(F.lit("mix"), "doc_id"), "doc_id")
+    shuffled = together.orderBy(F.xxhash64(F.lit("mix"), "doc_id"), "doc_id", *keys)
     extra = F.col("total") % F.col("n_docs")
     # A group's part of the extra copies; a hash of the group settles the fraction.
     chance = F.pmod(F.xxhash64(*group), F.lit(1_000_003)) / 1_000_003
@@ -128,20 +130,19 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copies:
     n_groups = F.greatest(F.lit(1), F.expr(f"n_docs div {RANKED_TOGETHER}"))
     return (sized.join(plan, ["source_key", "size"])
             .withColumn("group", F.when(F.col("n_docs") < 2 * RANKED_TOGETHER, 0)
-                        .otherwise(F.pmod(F.xxhash64(F.lit("group"), "doc_id"), n_groups)))
+                        .otherwise(F.pmod(F.xxhash64(F.lit("group"), "doc_id", *keys), n_groups)))
             .repartition(*group)
             .withColumn("copies", F.expr("total div n_docs")
                         + (F.row_number().over(shuffled) <= quota).cast("long"))
-            .select("doc_id", "size", "source_size", "target", "copies"))
+            .select("doc_id", *keys, "size", "source_size", "target", "copies"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copies: int = 3) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as :func:`plan_mix` takes it.
-
-    Needs unique ids; rows with a null id are left out.
-    """
-    copies = (plan_mix(docs, weights, max_copies).filter("copies > 0")
-              .select(F.col("doc_id").alias("_id"), F.col("copies").cast("int").alias("_copies")))
-    return (docs.join(copies, F.col("doc_id") == F.col("_id"))
+    """The mixed corpus: each row of ``docs`` as often as :func:`plan_mix` takes it, also
+    rows with a repeated or null id."""
+    keyed = materialize_with_keys(docs, "mixed_rows")
+    copies = (plan_mix(keyed, weights, max_copies, keys=("_row",)).filter("copies > 0")
+              .select("_row", F.col("copies").cast("int").alias("_copies")))
+    return (keyed.join(copies, "_row")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .drop("_id", "_copies", "_copy"))
+            .select(docs.columns))

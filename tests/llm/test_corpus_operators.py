@@ -313,3 +313,14 @@ def test_null_and_repeated_ids_do_not_break_operators(spark):
     assert mixing.plan_mix(odd).count() == 4
     assert sharding.place_documents(odd, sharding.cluster_tree()).count() == 4
     assert np.isfinite([r[0] for r in odd.select(toxicity.toxicity_score("text", toxicity.ToxicityModel())).collect()]).all()
+
+
+def test_rows_with_null_and_repeated_ids_are_kept_and_mixed_once_each(spark):
+    rng = random.Random(7)
+    text = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(40)) for _ in range(4)]
+    rows = [(7, text[0]), (7, text[0]), (7, text[1]), (None, text[2]), (None, text[2]), (None, text[3]), (9, text[3])]
+    odd = spark.createDataFrame([(i, t, "s", "w", 1) for i, t in rows], SCHEMA)
+    kept = simhash.drop_near_duplicates(odd).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(7, text[0]), (7, text[1]), (None, text[2]), (9, text[3])])
+    # With one source, the target is one copy of everything.
+    assert Counter((r.doc_id, r.text) for r in mixing.mix_sources(odd).collect()) == Counter(rows)
