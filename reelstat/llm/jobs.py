@@ -1,19 +1,22 @@
 """Jobs over a corpus folder: ``(spark, data_dir)`` to one result table.
 
 ``data_dir`` holds ``documents.parquet`` (doc_id, text, lang, source), ``labels.parquet``
-(doc_id, quality, toxic) and ``pages.parquet`` (page_id, url, html). Each job applies
-one operator to the whole table and returns ids with counts and digests, by which
-two runs can be compared without moving texts.
+(doc_id, quality, toxic), ``pages.parquet`` (page_id, url, html) and ``embeddings.parquet``
+(vec_id, embedding, label). Each job applies one operator to the whole table and returns ids
+with counts and digests, by which two runs can be compared without moving texts.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.llm import (byte_bpe, exact_dedup, language, line_dedup, mixing, passages, quality, sharding,
-                          simhash, toxicity)
+                          simhash, toxicity, trie_bpe, vector_codes)
 from reelstat.llm.text import sha256_hex
+from reelstat.session import materialize
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,3 +96,24 @@ def passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return (passages.drop_earlier_passages(docs)
             .select("doc_id", "n_words", "n_removed", sha256_hex(F.col("text")).alias("kept_sha256")))
+
+
+def trie_bpe_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts, and digests of the packed ids and of the text that they decode to."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    coded = docs.select("doc_id", trie_bpe.Tokenizer(spark).encode_and_decode("text").alias("coded"))
+    return coded.select("doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+                        sha256_hex(F.col("coded.ids")).alias("ids_sha256"),
+                        sha256_hex(F.col("coded.text")).alias("decoded_sha256"))
+
+
+def vector_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all vectors, with their error and that of all vectors of the label."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = vector_codes.compress_vectors(vectors, parts=4, entries=256, rounds=4)
+    coded = materialize(coded.drop("embedding"), "vector_codes")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
