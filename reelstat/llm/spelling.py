@@ -157,14 +157,19 @@ def near_words(words: DataFrame) -> DataFrame:
                     [pa.array(names, pa.string()), pa.array(longer, pa.bool_()), part["word"].take(pa.array(rows, pa.int64())),
                      part["n"].take(pa.array(rows, pa.int64()))], names=["list", "longer", "word", "n"])
 
-    entries = materialize(words.select("word", "n").mapInArrow(run, "list string, longer boolean, word string, n long")
-                          .select(F.xxhash64("list").alias("list"), "longer", "word", "n"), "gram_lists")
-    left = entries.filter(~F.col("longer"))
-    right = entries.select("list", "longer", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    pairs = (left.drop("longer").join(right, "list").filter(F.col("longer") | (F.col("word") < F.col("near")))
+    # Words are short and their lists take time, so they are spread by number, not by size.
+    n_tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = (words.select("word", "n").repartition(n_tasks)
+               .mapInArrow(run, "list string, longer boolean, word string, n long")
+               .select(F.xxhash64("list").alias("list"), "longer", "word", "n").repartition("list"))
+    others = entries.toDF("list", "near_longer", "near", "near_n")
+    # Each condition needs both sides, so that both read the same shuffled lists.
+    in_order = F.when(F.col("longer"), False).when(F.col("near_longer"), True).otherwise(F.col("word") < F.col("near"))
+    pairs = (entries.join(others.hint("merge"), "list").filter(in_order)
              .filter(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n").distinct())
-    return pairs.select("word", "near", "near_n").unionByName(
-        pairs.select(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))
+    both_ways = F.array(F.struct("word", "near", "near_n"),
+                        F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))
+    return pairs.select(F.inline(both_ways))
 
 
 def spelling_variants(words: DataFrame, times_commoner: int = 10) -> DataFrame:
