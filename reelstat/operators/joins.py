@@ -6,8 +6,8 @@ split skewed partitions of sort-merge joins at run time. The other strategies
 pin the plan:
 
 - ``broadcast``: ship the small side whole to every task; the large side is not
-  shuffled. The small side is counted first (with a row limit, so the check
-  stops early) and a side over the bound falls back to a shuffle join.
+  shuffled. The small side's rows and bytes are summed first, and a side over
+  either bound falls back to a shuffle join.
 - ``merge`` (also ``shuffle``) / ``shuffle_hash``: shuffle both sides by key
   (sort-merge or shuffled hash join).
 - ``salted``: shuffle both sides, but split keys that hold a large share of the
@@ -26,8 +26,11 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 STRATEGIES = ("auto", "broadcast", "shuffle", "merge", "shuffle_hash", "salted")
-# A broadcast side is held in memory by every executor; cap it by rows.
+# A broadcast side is held in memory by every executor; cap it by rows and bytes.
 DEFAULT_MAX_BROADCAST_ROWS = 5_000_000
+MAX_BROADCAST_BYTES = 512 << 20
+# What a row and each of its columns take beside the values, about.
+ROW_BYTES, COLUMN_BYTES = 16, 8
 DEFAULT_HOT_FRACTION = 0.01
 
 
@@ -35,9 +38,15 @@ def _keys(on) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; scans at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and takes at most about ``max_bytes``.
+
+    Both are summed in every task, so the check moves one row a task, whatever the size of ``df``.
+    """
+    values = [F.coalesce(F.octet_length(F.col(f"`{name}`").cast("string")), F.lit(0)) for name in df.columns]
+    row_bytes = sum(values, F.lit(ROW_BYTES + COLUMN_BYTES * len(values)).cast("long"))
+    size = df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")).first()
+    return size["rows"] <= max_rows and size["bytes"] <= max_bytes
 
 
 def hot_keys(df: DataFrame, on, min_fraction: float = DEFAULT_HOT_FRACTION) -> dict[tuple, float]:
@@ -142,7 +151,7 @@ def equi_join(left: DataFrame, right: DataFrame, on, how: str = "inner", strateg
     if strategy == "broadcast":
         if fits_broadcast(right, max_broadcast_rows):
             return left.join(F.broadcast(right), keys, how)
-        log.warning("broadcast side exceeds %d rows; using a sort-merge join", max_broadcast_rows)
+        log.warning("the broadcast side is over %d rows or %d bytes; using a sort-merge join", max_broadcast_rows, MAX_BROADCAST_BYTES)
         strategy = "merge"
     if strategy in ("merge", "shuffle_hash"):
         return left.join(right.hint(strategy), keys, how)

@@ -47,3 +47,29 @@ def sessionize(df: DataFrame, key: str, ts: str, gap: int, bucket_seconds: int =
             .agg(F.min("_s").alias("session_start"), F.max("_e").alias("session_end"),
                  F.sum("_n").alias("n_rows"))
             .select(F.col("_k").alias(key), "session_start", "session_end", "n_rows"))
+
+
+def peak_open(intervals: DataFrame, start: str, end: str) -> DataFrame:
+    """``day, peak, peak_at``: for each UTC day, the most ``intervals`` open in the same second, and the
+    first second of the day with that many. Both ends, in epoch seconds, count as open.
+
+    Starts and ends are summed per second first. A day's sweep then orders at most its 86,400
+    seconds, from what one summary row per earlier day leaves open.
+    """
+    day = 86_400
+    days = F.sequence(F.floor(F.col(start) / day), F.floor(F.col(end) / day))
+    # An interval may be open on a day without starting or ending there, so each of its days gets a moment.
+    moments = F.transform(days, lambda d: F.struct(F.greatest(d * day, F.col(start)).alias("_t"), F.lit(0).alias("_step")))
+    ends = F.array(F.struct(F.col(start).alias("_t"), F.lit(1).alias("_step")),
+                   F.struct((F.col(end) + 1).alias("_t"), F.lit(-1).alias("_step")))
+    steps = (intervals.select(F.inline(F.concat(ends, moments)))
+             .groupBy("_t").agg(F.sum("_step").alias("_step")).withColumn("_day", F.floor(F.col("_t") / day)))
+    left_open = (steps.groupBy("_day").agg(F.sum("_step").alias("_open"))
+                 .select("_day", F.coalesce(F.sum("_open").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)),
+                                            F.lit(0)).alias("_before")))
+    sweep = F.sum("_step").over(Window.partitionBy("_day").orderBy("_t"))
+    return (steps.withColumn("_open", sweep).join(left_open, "_day")
+            .groupBy("_day").agg(F.max(F.struct((F.col("_open") + F.col("_before")).alias("n"), (-F.col("_t")).alias("t"))).alias("_peak"))
+            .filter("_peak.n > 0")
+            .select(F.date_from_unix_date(F.col("_day").cast("int")).alias("day"), F.col("_peak.n").alias("peak"),
+                    (-F.col("_peak.t")).alias("peak_at")))

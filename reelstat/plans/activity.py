@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelstat.functions.calendar import month_index, utc_day
 from reelstat.functions.ratings import is_epoch_seconds
-from reelstat.operators.sessions import sessionize
+from reelstat.operators.sessions import peak_open, sessionize
 from reelstat.plans.common import load
 
 
@@ -23,6 +23,11 @@ def user_rating_sessions(ratings: DataFrame, gap: int = 1800) -> DataFrame:
     return s.select("user_id", "session_start", "session_end", F.col("n_rows").alias("n_ratings"))
 
 
+def peak_concurrent_sessions(ratings: DataFrame, gap: int = 1800) -> DataFrame:
+    """Per UTC day, the most rating sessions open in the same second, and when that was first."""
+    return peak_open(user_rating_sessions(ratings, gap), "session_start", "session_end")
+
+
 def monthly_rating_activity(ratings: DataFrame) -> DataFrame:
     """Per UTC calendar month: rows, distinct users, mean rating."""
     months = timed(ratings).withColumn("_m", F.trunc(utc_day("rated_at"), "month"))
@@ -62,6 +67,10 @@ def user_rating_sessions_job(spark: SparkSession, data_dir: str, fmt: str = "par
     return user_rating_sessions(load(spark, data_dir, "ratings", fmt=fmt))
 
 
+def peak_concurrent_sessions_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return peak_concurrent_sessions(load(spark, data_dir, "ratings", fmt=fmt))
+
+
 def monthly_rating_activity_job(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     return monthly_rating_activity(load(spark, data_dir, "ratings", fmt=fmt))
 
@@ -109,3 +118,14 @@ SELECT movie_id, day, n_day,
        CAST(sum(n_day) OVER (PARTITION BY movie_id ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS BIGINT) AS n_7d
 FROM d
 """
+
+PEAK_CONCURRENT_SESSIONS_SQL = f"""
+WITH s AS ({USER_RATING_SESSIONS_SQL}),
+days AS (SELECT DISTINCT unnest(range(session_start // 86400, session_end // 86400 + 1)) AS d FROM s),
+-- The number of open sessions only rises where one starts.
+moments AS (SELECT session_start AS t FROM s UNION SELECT d * 86400 FROM days),
+open AS (SELECT t, count(*) AS n FROM moments JOIN s ON session_start <= t AND session_end >= t GROUP BY t)
+SELECT CAST(make_timestamp(t // 86400 * 86400 * 1000000) AS DATE) AS day, max(n) AS peak,
+       arg_min(t, (-n, t)) AS peak_at
+FROM open GROUP BY day
+"""

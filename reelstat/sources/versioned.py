@@ -14,14 +14,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
 def _snapshots(spark: SparkSession, table: str) -> list[tuple[int, str]]:
-    fs, root, jvm = _fs(spark, table)
+    fs, root, jvm = file_system(spark, table)
     if not fs.exists(root):
         return []
     found = []

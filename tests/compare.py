@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("movies", "ratings", "movie_genres", "movie_csv_lines", "movie_updates")
+TABLES = ("movies", "ratings", "movie_genres", "movie_csv_lines", "movie_updates", "movie_edits")
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
