@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Pieces that a worker remembers at most (about 200 bytes each).
-REMEMBERED_PIECES = 250_000
+# A worker forgets its pieces when they take more bytes than this, about.
+REMEMBERED_BYTES = 48 << 20
+# Bytes that a remembered piece takes beside its letters and ids: two objects and their place in the table.
+PIECE_OVERHEAD = 180
 # Texts that become one Arrow array at most, so that long texts don't add up.
 TEXTS_AT_ONCE = 256
 NO_PAIR = 1 << 62
@@ -94,6 +96,7 @@ class PieceMerger:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
         # All ways to put a token together from two, left id * n_ids + right id, sorted, and the token's rank.
         self.n_ids = max(ranks.values()) + 2
         pairs = sorted((ranks[t[:i]] * self.n_ids + ranks[t[i:]], rank) for t, rank in ranks.items()
@@ -159,10 +162,12 @@ class PieceMerger:
 
     def learn(self, pieces: set[str]) -> None:
         """Have the packed 32-bit ids of all ``pieces`` in ``known``."""
-        if len(self.known) > REMEMBERED_PIECES:
+        if self.known_bytes > REMEMBERED_BYTES:
             self.known.clear()
+            self.known_bytes = 0
+        new = [p for p in pieces if p not in self.known]
         by_width: dict[int, list[tuple[str, bytes]]] = {}
-        for piece in [p for p in pieces if p not in self.known]:
+        for piece in new:
             letters = piece.encode()
             if letters in self.ranks or len(letters) > SHORT_BYTES:
                 self.known[piece] = np.array(merge_piece(letters, self.ranks), np.int32).tobytes()
@@ -170,6 +175,20 @@ class PieceMerger:
                 by_width.setdefault(1 << (len(letters) - 1).bit_length(), []).append((piece, letters))
         for width, group in by_width.items():
             self.known.update(zip([p for p, _ in group], self.merge([b for _, b in group], width)))
+        # A letter takes up to four bytes in memory.
+        self.known_bytes += sum(PIECE_OVERHEAD + (len(p) if p.isascii() else 4 * len(p)) + len(self.known[p]) for p in new)
+
+    def encode(self, texts: pa.Array, split: regex.Pattern) -> pa.ListArray:
+        """The ids of each text, of whose pieces ``split`` finds one after the other."""
+        done = []
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            found = [split.findall(text.as_py() or "") for text in texts[first:first + TEXTS_AT_ONCE]]
+            self.learn(set().union(*found))
+            packed = [b"".join(map(self.known.__getitem__, text)) for text in found]
+            ends = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
+            values = pa.array(np.frombuffer(b"".join(packed), np.int32))
+            done.append(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values))
+        return pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
 
 
 def join_tokens(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
@@ -216,17 +235,9 @@ class ByteBpe:
         ranks_file, pattern = self._ranks, self._pattern
 
         def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            pieces, merger = regex.compile(pattern), _piece_merger(ranks_file.value)
+            split, merger = regex.compile(pattern), _piece_merger(ranks_file.value)
             for texts in arrays:
-                done = []
-                for first in range(0, len(texts), TEXTS_AT_ONCE):
-                    found = [pieces.findall(text.as_py() or "") for text in texts[first:first + TEXTS_AT_ONCE]]
-                    merger.learn(set().union(*found))
-                    packed = [b"".join(map(merger.known.__getitem__, text)) for text in found]
-                    ends = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
-                    values = pa.array(np.frombuffer(b"".join(packed), np.int32))
-                    done.append(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values))
-                yield pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
+                yield merger.encode(texts, split)
 
         return F.arrow_udf(run, "array<int>")(text)
 
@@ -241,3 +252,16 @@ class ByteBpe:
                 yield join_tokens(lists, tokens)
 
         return F.arrow_udf(run, "binary")(ids)
+
+    def encode_and_decode(self, text: Column | str) -> Column:
+        """``struct<ids: array<int>, bytes: binary>``: the ids, and what they decode to, in one
+        Python worker a task."""
+        ranks_file, pattern = self._ranks, self._pattern
+
+        def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            split, merger, tokens = regex.compile(pattern), _piece_merger(ranks_file.value), _token_table(ranks_file.value)
+            for texts in arrays:
+                ids = merger.encode(texts, split)
+                yield pa.StructArray.from_arrays([ids, join_tokens(ids, tokens)], names=["ids", "bytes"])
+
+        return F.arrow_udf(run, "struct<ids: array<int>, bytes: binary>")(text)

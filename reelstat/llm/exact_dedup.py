@@ -1,7 +1,7 @@
 """Exact de-duplication by a tree merge of sorted digest runs.
 
-Each scan task reduces its texts to a run of digests, sorted, with the winning id
-and the number of rows of each. Runs are then merged in rounds: in each round
+Each scan task sorts its digests into a run and keeps one row for each text, with the winning id
+and the number of rows. Runs are then merged in rounds: in each round
 ``FAN_IN`` neighbouring runs become one, and of equal digests only the winner goes
 on, so a text with many copies shrinks at every level before it can gather anywhere.
 Runs are cut by digest into ranges that are merged apart, so no task ever holds
@@ -12,14 +12,18 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.session import materialize
 
 FAN_IN = 8
+RUN_ORDER = ["part", "run", "digest", "n_bytes"]
 
 
 def text_digests(docs: DataFrame) -> DataFrame:
@@ -37,6 +41,25 @@ def text_digests(docs: DataFrame) -> DataFrame:
             .withColumn("run", F.spark_partition_id()))
 
 
+def _keep_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each text of sorted runs: its first, with the group sizes of all summed."""
+    held = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        # The last text may go on in the next batch.
+        rows = pa.Table.from_batches([held, batch] if held is not None else [batch]).combine_chunks().to_batches()[0]
+        same = reduce(pc.and_, (pc.equal(rows[c][1:], rows[c][:-1]) for c in RUN_ORDER))
+        starts = np.flatnonzero(np.append(True, ~same.to_numpy(zero_copy_only=False)))
+        sizes = np.add.reduceat(rows["group_size"].to_numpy(), starts)
+        merged = rows.take(pa.array(starts))
+        merged = merged.set_column(merged.schema.get_field_index("group_size"), "group_size", pa.array(sizes))
+        held = merged[-1:]
+        yield merged[:-1]
+    if held is not None:
+        yield held
+
+
 def merge_runs(digests: DataFrame, keep: str = "largest", ranges: int | None = None) -> DataFrame:
     """``digest, n_bytes, keep_id, group_size``, one row per distinct text, from the
     output of :func:`text_digests`.
@@ -44,19 +67,17 @@ def merge_runs(digests: DataFrame, keep: str = "largest", ranges: int | None = N
     Two texts are equal if digest and length are. ``keep`` says which id of a group
     wins, ``"largest"`` or ``"smallest"``; a null id wins only over none.
     """
-    best = {"largest": F.max, "smallest": F.min}[keep]
+    winner = {"largest": F.desc_nulls_last, "smallest": F.asc_nulls_last}[keep]("keep_id")
     spark = digests.sparkSession
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_runs = (digests.agg(F.max("run")).first()[0] or 0) + 1
     # The first two bytes of a digest are evenly spread, so equal parts of them are equal ranges.
     part = F.floor(F.conv(F.hex(F.substring("digest", 1, 2)), 16, 10).cast("int") * ranges / 65536).cast("int")
-    runs = (digests.groupBy("run", part.alias("part"), "digest", "n_bytes")
-            .agg(best("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
+    merged = lambda runs: runs.sortWithinPartitions(*RUN_ORDER, winner).mapInArrow(_keep_winners, runs.schema)
+    runs = merged(digests.select(part.alias("part"), "run", "digest", "n_bytes", F.col("doc_id").alias("keep_id"),
+                                 F.lit(1).cast("long").alias("group_size")))
     while True:
-        runs = (runs.withColumn("run", F.expr(f"cast(run div {FAN_IN} as int)"))
-                .repartition(ranges, "part", "run").sortWithinPartitions("part", "run", "digest", "n_bytes")
-                .groupBy("part", "run", "digest", "n_bytes")
-                .agg(best("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")))
+        runs = merged(runs.withColumn("run", F.expr(f"cast(run div {FAN_IN} as int)")).repartition(ranges, "part", "run"))
         n_runs = -(-n_runs // FAN_IN)
         if n_runs == 1:
             return runs.select("digest", "n_bytes", "keep_id", "group_size")

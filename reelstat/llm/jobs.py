@@ -62,11 +62,10 @@ def exact_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts, and digests of the ids and of the bytes that they decode to."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    bpe = byte_bpe.ByteBpe(spark)
-    encoded = docs.select("doc_id", bpe.encode("text").alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          sha256_hex(F.array_join("ids", " ")).alias("ids_sha256"),
-                          sha256_hex(bpe.decode("ids")).alias("decoded_sha256"))
+    coded = docs.select("doc_id", byte_bpe.ByteBpe(spark).encode_and_decode("text").alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+                        sha256_hex(F.array_join("coded.ids", " ")).alias("ids_sha256"),
+                        sha256_hex(F.col("coded.bytes")).alias("decoded_sha256"))
 
 
 def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstat.llm.text import count_words
-from reelstat.session import materialize, materialize_with_keys
+from reelstat.llm.text import count_words, rows_with_keys
+from reelstat.session import materialize
 
 NEWTON_STEPS = 64
 # Documents up to this length settle what rounding the longer ones leaves over, one
@@ -140,9 +140,8 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copies:
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copies: int = 3) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as :func:`plan_mix` takes it, also
     rows with a repeated or null id."""
-    keyed = materialize_with_keys(docs, "mixed_rows")
-    copies = (plan_mix(keyed, weights, max_copies, keys=("_row",)).filter("copies > 0")
-              .select("_row", F.col("copies").cast("int").alias("_copies")))
-    return (keyed.join(copies, "_row")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(docs.columns))
+    keyed = rows_with_keys(docs, "mixed_rows")
+    copies = (plan_mix(keyed.select("key", "row.doc_id", "row.text", "row.source"), weights, max_copies, keys=("key",))
+              .filter("copies > 0").select("key", F.col("copies").cast("int").alias("copies")))
+    return (keyed.join(copies, "key").select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select("row.*"))

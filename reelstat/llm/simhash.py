@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.llm.components import component_roots, star_links
-from reelstat.session import materialize, materialize_with_keys
+from reelstat.llm.text import rows_with_keys
+from reelstat.session import materialize
 
 HASH_SEED = 42
 # Fingerprints in a tile at most, about; two tiles are compared in blocks of this many pairs.
@@ -141,10 +142,10 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 3, radius: i
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """``docs`` with one row of each component, that of the smallest id. Rows that repeat
     an id are documents of their own; one with a null id stays if its component has no other."""
-    keyed = materialize_with_keys(docs, "near_duplicate_rows")
-    # Ordered like the ids, null last, but different for each row.
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"),
-                   F.xxhash64("text").alias("text"), F.col("_row").alias("row"))
-    kept = (near_duplicate_components(keyed.select(key.alias("doc_id"), "text"), shingle_words, radius)
-            .filter(F.col("doc_id.row") == F.col("component_id.row")).select(F.col("doc_id.row").alias("_row")))
-    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
+    keyed = rows_with_keys(docs, "near_duplicate_rows")
+    found = near_duplicate_components(keyed.select(F.col("key").alias("doc_id"), "row.text"), shingle_words, radius)
+    # The smallest id of each component, null last; of rows that share it, the first by text and place.
+    order = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", F.xxhash64("row.text"), "key").alias("order")
+    kept = (found.select(F.col("doc_id").alias("key"), "component_id").join(keyed.select("key", order), "key")
+            .groupBy("component_id").agg(F.min("order").alias("first")).select("first.key"))
+    return keyed.join(kept, "key", "left_semi").select("row.*")
