@@ -42,10 +42,10 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, source, n_tokens, token_ids, round_trip``: one row per row of the mix;
     ``round_trip`` says whether the ids decode to the text."""
-    bpe = ByteBpe(spark)
-    return (docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"), bpe.encode("text").alias("token_ids"))
-            .select("doc_id", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
-                    (bpe.decode("token_ids") == F.col("text").cast("binary")).alias("round_trip")))
+    text = F.coalesce("text", F.lit(""))
+    coded = docs.select("doc_id", "source", text.alias("text"), ByteBpe(spark).encode_and_decode(text).alias("coded"))
+    return coded.select("doc_id", "source", F.size("coded.ids").cast("long").alias("n_tokens"), F.col("coded.ids").alias("token_ids"),
+                        (F.col("coded.bytes") == F.col("text").cast("binary")).alias("round_trip"))
 
 
 STAGES = [
