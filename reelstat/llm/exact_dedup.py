@@ -53,7 +53,7 @@ def _keep_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         starts = np.flatnonzero(np.append(True, ~same.to_numpy(zero_copy_only=False)))
         sizes = np.add.reduceat(rows["group_size"].to_numpy(), starts)
         merged = rows.take(pa.array(starts))
-        merged = merged.set_column(merged.schema.get_field_index("group_size"), "group_size", pa.array(sizes))
+        merged = merged.set_column(merged.schema.get_field_index("group_size"), batch.schema.field("group_size"), pa.array(sizes))
         held = merged[-1:]
         yield merged[:-1]
     if held is not None:

@@ -102,7 +102,9 @@ def test_components_of_a_path_and_a_star(spark):
     assert got == {i: 10 for i in range(10, 81)} | {200 + i: 200 for i in range(30)}
 
 
-def test_exact_groups(docs, texts):
+@pytest.mark.parametrize("batch_rows", [2, 10_000])
+def test_exact_groups(spark, docs, texts, batch_rows):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     groups = defaultdict(list)
     for i, t in texts.items():
         groups[(t or "").translate(LOWER)].append(i)
