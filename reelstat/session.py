@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC session time, adaptive execution with skew
 # splitting, no web UI, and streaming state kept in RocksDB on local disk (the
@@ -72,9 +71,3 @@ def materialize(df, name: str):
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def materialize_with_keys(df, name: str):
-    """``df`` written as by :func:`materialize`, with a number ``_row`` that no two rows
-    share. The numbers are stored, so they stay the same however often they are read."""
-    return materialize(df.withColumn("_row", F.monotonically_increasing_id()), name)
