@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import inspect
 
-from reelstat.plans import (activity, approximate, catalog, genres, graphs, history, ingest, joins, models, movies,
-                            profiles, profit, publish, segments, similarity, streams, summaries, users)
+from reelstat.plans import (activity, approximate, catalog, genre_months, genres, graphs, history, ingest, joins,
+                            matches, models, movies, profiles, profit, publish, segments, similarity, streams, summaries, users)
 
-_MODULES = (activity, approximate, catalog, genres, graphs, history, ingest, joins, models, movies, profiles,
-            profit, publish, segments, similarity, streams, summaries, users)
+_MODULES = (activity, approximate, catalog, genre_months, genres, graphs, history, ingest, joins, matches, models, movies,
+            profiles, profit, publish, segments, similarity, streams, summaries, users)
 
 
 def available_jobs() -> dict:

@@ -57,6 +57,13 @@ def ratings_stream_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_output(spark, f"{out}/distinct", schemas.RATINGS)
 
 
+def ratings_stream_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = scratch_path(spark, "ratings_stream_sessions")
+    rating_stream.publish_visits(stream_landed_table(spark, data_dir, "ratings"), f"{out}/visits", f"{out}/_checkpoint")
+    return _read_output(spark, f"{out}/visits", "user_id bigint, session_start bigint, session_end bigint, "
+                                                "n_ratings bigint, n_movies bigint, mean_rating double")
+
+
 def movie_csv_stream_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "movie_csv_stream_load")
     lines = stream_landed_table(spark, data_dir, "movie_csv_lines")
@@ -84,3 +91,12 @@ FROM ratings WHERE {_VALID} GROUP BY 1
 """
 
 RATINGS_STREAM_DEDUP_SQL = "SELECT DISTINCT user_id, movie_id, rating, rated_at FROM ratings"
+
+RATINGS_STREAM_SESSIONS_SQL = f"""
+WITH e AS (SELECT DISTINCT user_id, movie_id, rating, rated_at FROM ratings WHERE {_VALID}),
+s AS (SELECT *, coalesce(rated_at - lag(rated_at) OVER (PARTITION BY user_id ORDER BY rated_at) > 1800, true) AS starts FROM e),
+n AS (SELECT *, count_if(starts) OVER (PARTITION BY user_id ORDER BY rated_at) AS visit FROM s)
+SELECT user_id, min(rated_at) AS session_start, max(rated_at) AS session_end, count(*) AS n_ratings,
+       count(DISTINCT movie_id) AS n_movies, avg(rating) AS mean_rating
+FROM n GROUP BY user_id, visit
+"""

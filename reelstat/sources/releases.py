@@ -58,3 +58,11 @@ def read_release(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         if tables is not None:
             return {name: spark.read.parquet(folder) for name, folder in tables.items()}
     raise FileNotFoundError(f"no release under {root}")
+
+
+def read_all_releases(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The rows that all releases together hold in table ``name``, for tables to which each release only
+    adds; None before the first release."""
+    manifests = [_manifest(spark, path) for _, path in _manifests(spark, root)]
+    folders = [tables[name] for tables in manifests if tables]
+    return spark.read.parquet(*folders) if folders else None

@@ -105,3 +105,28 @@ def dedup_ratings(stream: DataFrame, out_path: str, checkpoint: str, watermark:
     else:
         rows = stream.dropDuplicates(schemas.RATING_COLUMNS)
     run_until_caught_up(rows.writeStream.format("parquet").option("path", out_path), checkpoint)
+
+
+def rating_visits(stream: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Each user's visits: valid events that follow each other by at most ``gap_seconds``, re-sent copies once.
+
+    There is no watermark, so an event of any age still extends a visit or joins two into one. The state
+    holds each visit's events, as a copy can only be told from a new event by them; a visit's events sit
+    in one row, and its length is what the gap allows."""
+    events = (stream.filter(is_valid_event())
+              .groupBy("user_id", F.session_window(F.timestamp_seconds("rated_at"), f"{gap_seconds} seconds"))
+              .agg(F.collect_set(F.struct("rated_at", "movie_id", "rating")).alias("_events")))
+    n_ratings = F.size("_events").cast("bigint")
+    stars = F.aggregate("_events.rating", F.lit(0.0), lambda total, rating: total + rating)
+    return events.select("user_id", F.array_min("_events.rated_at").alias("session_start"),
+                         F.array_max("_events.rated_at").alias("session_end"), n_ratings.alias("n_ratings"),
+                         F.size(F.array_distinct("_events.movie_id")).cast("bigint").alias("n_movies"),
+                         (stars / n_ratings).alias("mean_rating"))
+
+
+def publish_visits(stream: DataFrame, out_path: str, checkpoint: str, gap_seconds: int = 1800) -> None:
+    """Keep all visits in the checkpoint's state store and publish the whole table after each batch."""
+    def publish(batch: DataFrame, _batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(out_path)
+
+    run_until_caught_up(rating_visits(stream, gap_seconds).writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
