@@ -42,11 +42,17 @@ def sampled_genre_mean_rating(ratings: DataFrame, genres: DataFrame, fraction: f
                               seed: int = 42) -> DataFrame:
     """Per-genre mean rating from a Bernoulli sample of the rating rows.
 
-    A hash of the seed and the row decides, so a seed gives the same rows however the
-    files are split. Exact copies of a row are in the sample together or not at all.
+    Equal rows are counted first, and each copy is then drawn by a hash of the seed, the row and the copy's
+    number. Copies are thus kept independently, and a seed gives the same rows however the files are split.
     """
-    draw = F.pmod(F.xxhash64(F.lit(seed), *ratings.columns), F.lit(1 << 40))
-    sample = rated(ratings).filter(draw < int(fraction * (1 << 40))).select("movie_id", "rating")
+    # Numbers come in runs, so that no row holds a list as long as its number of copies.
+    run = 10_000
+    counted = rated(ratings).groupBy(*ratings.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    first = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(run).cast("long")))
+    copies = (counted.withColumn("_first", first)
+              .withColumn("_copy", F.explode(F.sequence("_first", F.least(F.col("_first") + run, "_copies") - 1))))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *ratings.columns, "_copy"), F.lit(1 << 40))
+    sample = copies.filter(draw < int(fraction * (1 << 40))).select("movie_id", "rating")
     per_movie = sample.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
     return (per_movie.join(labelled(genres), "movie_id")
             .groupBy("genre").agg(F.sum("_n").alias("n_sampled"), F.sum("_s").alias("_s"))

@@ -48,10 +48,17 @@ def movie_rating_median(ratings: DataFrame) -> DataFrame:
 
 def movie_rating_leaderboard(ratings: DataFrame, movies: DataFrame, min_ratings: int = 50,
                              k: int = 100) -> DataFrame:
-    """The ``k`` best-rated movies with at least ``min_ratings`` ratings, with a title."""
-    stats = (rated(ratings).groupBy("movie_id")
-             .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"))
-             .filter(F.col("n_ratings") >= min_ratings))
+    """The ``k`` best-rated movies with at least ``min_ratings`` ratings, with a title.
+
+    Ratings are counted per value and added up in order of value, so a mean, and with it a rank, does
+    not depend on how the log is split.
+    """
+    values = rated(ratings).groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("_n"))
+    total = F.aggregate("_values", F.lit(0.0), lambda done, value: done + value["rating"] * value["_n"])
+    stats = (values.groupBy("movie_id")
+             .agg(F.sum("_n").alias("n_ratings"), F.array_sort(F.collect_list(F.struct("rating", "_n"))).alias("_values"))
+             .filter(F.col("n_ratings") >= min_ratings)
+             .select("movie_id", "n_ratings", (total / F.col("n_ratings")).alias("mean_rating")))
     top = global_top_k(stats, [F.col("mean_rating").desc(), F.col("n_ratings").desc(),
                                F.col("movie_id").asc()], k)
     titles = (movies.join(top.select("movie_id"), "movie_id", "left_semi")
