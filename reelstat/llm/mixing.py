@@ -1,11 +1,12 @@
 """Mix sources to target shares of the words, by entropy balancing.
 
-Each document gets the rate (expected number of copies) that meets its source's
-word target while straying least, in relative entropy per word, from one copy of
-everything. The rates are exponentially tilted, ``exp(tilt of the source)``, where
-the tilts solve the convex dual of that problem. Its gradient and curvature are
-word sums over the documents, aggregated once; the dual has one constraint for each
-source, so every source's Newton iteration runs by itself, in parallel.
+A document has ``max_copies`` places in the mix, and a neutral mix fills one of them. Among all
+mixes that give each source its target of words, the one taken strays least from that in relative
+entropy, summed over the documents. It tilts the odds of a place exponentially by the document's length:
+a source that must grow repeats its long documents most, one that must shrink loses them first.
+
+The tilts solve the convex dual of the problem. Each Newton round sums the words a tilt gives,
+and how they change with it, over all lengths of all sources in one aggregation.
 
 Rates then become whole copies. All documents of one source and length are alike,
 so copies are settled per (source, length), the longest first; what rounding
@@ -15,13 +16,19 @@ length get the extra copy.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.llm.text import count_words, rows_with_keys
 from reelstat.session import materialize
 
-NEWTON_STEPS = 64
+log = logging.getLogger(__name__)
+
+# The tilts are found when every source's words are within this part of its target.
+TOLERANCE = 1e-6
+MAX_ROUNDS = 200
 # Documents up to this length settle what rounding the longer ones leaves over, one
 # length after the other; so at most as many lengths of a source meet in one row.
 SHORT_WORDS = 1024
@@ -57,29 +64,57 @@ def source_targets(sources: DataFrame, weights: list[int], max_copies: int) -> D
                     .otherwise(F.col("limit")).cast("double").alias("target")))
 
 
-def newton_tilt(size: Column, target: Column) -> Column:
-    """The minimum of the convex dual ``size * exp(tilt) - target * tilt``."""
-    step = lambda tilt, _: tilt - (size * F.exp(tilt) - target) / (size * F.exp(tilt))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), step)
+def tilted_rate(size: Column, tilt: Column, max_copies: int) -> Column:
+    """Expected copies of a document of ``size`` words. Without a tilt it is one, or a half if one is the most."""
+    return max_copies / (1 + max(max_copies - 1, 1) * F.exp(-tilt * size))
+
+
+def balance_sources(lengths: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
+    """``source_key, tilt``: the tilt with which each source's expected words meet its target.
+
+    ``lengths`` has ``source_key, size, n_docs`` and ``targets`` has ``source_key, source_size, target``, the
+    target above zero and below ``max_copies`` times the size. Newton's steps are taken on the log odds
+    of a word's place, which are close to linear in the tilt. The tilts that gave too few and too many words
+    bound the next one; a step that leaves these bounds is replaced by their middle.
+    """
+    infinite = F.lit(float("inf"))
+    tilts = materialize(targets.withColumns({"tilt": F.lit(0.0), "low": -infinite, "high": infinite}), "source_tilts")
+    for rounds in range(1, MAX_ROUNDS + 1):
+        rate = tilted_rate(F.col("size"), F.col("tilt"), max_copies)
+        words = F.col("n_docs") * F.col("size") * rate
+        log_odds = lambda words: F.ln(words) - F.ln(F.col("source_size") * max_copies - words)
+        free = F.col("words") * (1 - F.col("words") / (F.col("source_size") * max_copies))
+        step = F.try_divide((log_odds(F.col("words")) - log_odds(F.col("target"))) * free, F.col("slope"))
+        inside = (F.col("tilt") - step > F.col("low")) & (F.col("tilt") - step < F.col("high"))
+        sums = lengths.join(tilts, "source_key").groupBy("source_key", "source_size", "target", "tilt", "low", "high").agg(
+            F.sum(words).alias("words"), F.sum(words * F.col("size") * (1 - rate / max_copies)).alias("slope"))
+        tilts = materialize(
+            sums.withColumn("off", F.abs(F.col("words") - F.col("target")) / F.col("target"))
+            .withColumn("low", F.when(F.col("words") < F.col("target"), F.col("tilt")).otherwise(F.col("low")))
+            .withColumn("high", F.when(F.col("words") > F.col("target"), F.col("tilt")).otherwise(F.col("high")))
+            .withColumn("tilt", F.when(F.col("off") <= TOLERANCE, F.col("tilt")).when(inside, F.col("tilt") - step)
+                        .otherwise((F.col("low") + F.col("high")) / 2))
+            .drop("words", "slope"), "source_tilts")
+        if (tilts.agg(F.max("off")).first()[0] or 0.0) <= TOLERANCE:
+            log.info("sources balanced after %d rounds", rounds)
+            return tilts.select("source_key", "tilt")
+    raise RuntimeError(f"sources not balanced after {MAX_ROUNDS} rounds")
 
 
 def _copies_per_length(lengths: DataFrame, max_copies: int) -> DataFrame:
-    """``source_key, size, copies`` from ``source_key, size, n_docs, rate``."""
+    """``source_key, size, copies`` from ``source_key, size, n_docs, due``, the expected copies of a length."""
     longest_first = Window.partitionBy("source_key").orderBy(F.desc("size"))
-    running = F.sum(F.col("n_docs") * F.col("rate")).over(longest_first)
     long = (lengths.filter(F.col("size") > SHORT_WORDS)
-            .withColumn("running", F.round(running))
+            .withColumn("running", F.round(F.sum("due").over(longest_first)))
             .withColumn("copies", (F.col("running") - F.lag("running", 1, 0.0).over(longest_first)).cast("long"))
             .withColumn("copies", F.least("copies", F.col("n_docs") * max_copies)))
-    rest = long.groupBy("source_key").agg(
-        F.sum(F.col("size") * (F.col("n_docs") * F.col("rate") - F.col("copies"))).alias("rest"))
+    rest = long.groupBy("source_key").agg(F.sum(F.col("size") * (F.col("due") - F.col("copies"))).alias("rest"))
     short = (lengths.filter(F.col("size") <= SHORT_WORDS).groupBy("source_key")
-             .agg(F.first("rate").alias("rate"),
-                  F.sort_array(F.collect_list(F.struct("size", "n_docs")), asc=False).alias("lengths"))
+             .agg(F.sort_array(F.collect_list(F.struct("size", "n_docs", "due")), asc=False).alias("lengths"))
              .join(rest, "source_key", "left"))
 
     def settle(state: Column, item: Column) -> Column:
-        due = item["n_docs"] * F.col("rate") * item["size"] + state["rest"]
+        due = item["due"] * item["size"] + state["rest"]
         copies = F.greatest(F.lit(0), F.least(F.round(due / item["size"]), item["n_docs"] * max_copies)).cast("long")
         return F.struct((due - copies * item["size"]).alias("rest"),
                         F.concat(state["done"], F.array(F.struct(item["size"].alias("size"), copies.alias("copies"))))
@@ -108,32 +143,33 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copies:
                                     count_words(F.col("text")).alias("size")), "document_sizes")
     lengths = sized.groupBy("source", "source_key", "size").agg(F.count(F.lit(1)).alias("n_docs"))
     sources = lengths.groupBy("source", "source_key").agg(F.sum(F.col("size") * F.col("n_docs")).alias("source_size"))
-    targets = materialize(
-        source_targets(sources.select("source", "source_size"), list(weights), max_copies)
-        .select(key.alias("source_key"), "source_size", "target",
-                F.when(F.col("target") > 0, F.exp(newton_tilt(F.col("source_size"), F.col("target"))))
-                .otherwise(0.0).alias("rate")), "source_targets")
-    worded = lengths.filter(F.col("size") > 0).join(targets, "source_key")
-    copies = _copies_per_length(worded.select("source_key", "size", "n_docs", "rate"), max_copies)
+    targets = materialize(source_targets(sources.select("source", "source_size"), list(weights), max_copies)
+                          .select(key.alias("source_key"), "source_size", "target"), "source_targets")
+    lengths = materialize(lengths.drop("source"), "source_lengths")
+    worded = lengths.filter(F.col("size") > 0)
+    most = F.col("source_size") * max_copies
+    tilts = balance_sources(worded, targets.filter((F.col("target") > 0) & (F.col("target") < most)), max_copies)
+    # A source without a tilt has its target at the limit: all its documents are taken as often as allowed.
+    rate = F.coalesce(tilted_rate(F.col("size"), F.col("tilt"), max_copies), F.lit(float(max_copies)))
+    due = worded.join(tilts, "source_key", "left").select("source_key", "size", "n_docs", (F.col("n_docs") * rate).alias("due"))
+    copies = _copies_per_length(due, max_copies)
     plan = materialize(lengths.join(targets, "source_key").join(copies, ["source_key", "size"], "left")
                        .select("source_key", "size", "n_docs", "source_size", "target",
                                F.coalesce("copies", F.lit(0)).alias("total")), "mix_plan")
 
+    # Documents of one length are ranked in groups, and each group gets its part of the extra copies.
     group = ["source_key", "size", "group"]
-    together = Window.partitionBy(*group)
-    shuffled = together.orderBy(F.xxhash64(F.lit("mix"), "doc_id"), "doc_id", *keys)
-    extra = F.col("total") % F.col("n_docs")
-    # A group's part of the extra copies; a hash of the group settles the fraction.
-    chance = F.pmod(F.xxhash64(*group), F.lit(1_000_003)) / 1_000_003
-    quota = F.when(F.col("n_docs") < 2 * RANKED_TOGETHER, extra).otherwise(
-        F.floor(extra * F.count(F.lit(1)).over(together) / F.col("n_docs") + chance))
-    n_groups = F.greatest(F.lit(1), F.expr(f"n_docs div {RANKED_TOGETHER}"))
-    return (sized.join(plan, ["source_key", "size"])
-            .withColumn("group", F.when(F.col("n_docs") < 2 * RANKED_TOGETHER, 0)
-                        .otherwise(F.pmod(F.xxhash64(F.lit("group"), "doc_id", *keys), n_groups)))
-            .repartition(*group)
-            .withColumn("copies", F.expr("total div n_docs")
-                        + (F.row_number().over(shuffled) <= quota).cast("long"))
+    n_groups = F.expr(f"n_docs div {RANKED_TOGETHER}") + 1
+    placed = (sized.drop("source").join(plan, ["source_key", "size"])
+              .withColumn("group", F.pmod(F.xxhash64(F.lit("group"), "doc_id", *keys), n_groups)))
+    so_far = Window.partitionBy("source_key", "size").orderBy("group")
+    extra_so_far = F.floor(F.col("total") % F.col("n_docs") * F.sum("n").over(so_far) / F.col("n_docs"))
+    quotas = (placed.groupBy(*group, "total", "n_docs").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("extra", extra_so_far)
+              .select(*group, (F.col("extra") - F.lag("extra", 1, 0).over(so_far)).alias("quota")))
+    shuffled = Window.partitionBy(*group).orderBy(F.xxhash64(F.lit("mix"), "doc_id"), "doc_id", *keys)
+    return (placed.withColumn("place", F.row_number().over(shuffled)).join(quotas, group)
+            .withColumn("copies", F.expr("total div n_docs") + (F.col("place") <= F.col("quota")).cast("long"))
             .select("doc_id", *keys, "size", "source_size", "target", "copies"))
 
 

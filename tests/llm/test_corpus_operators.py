@@ -196,6 +196,27 @@ def test_mix_meets_its_targets(docs, texts):
     assert mixed == Counter({i: r.copies for i, r in got.items() if r.copies})
 
 
+def test_tilts_equal_a_dense_solve(spark):
+    """Made-up lengths, one source with a document as long as all others together."""
+    lengths = {"a": {1: 50, 40: 30, 700: 4}, "b": {5: 10, 9: 1}, "c": {1: 5000, 5000: 1}}
+    for part in (0.05, 0.4, 1.0, 1.7, 2.9):
+        sizes = {s: sum(k * n for k, n in l.items()) for s, l in lengths.items()}
+        found = mixing.balance_sources(
+            spark.createDataFrame([(s, k, n) for s, l in lengths.items() for k, n in l.items()], "source_key string, size long, n_docs long"),
+            spark.createDataFrame([(s, k, part * k) for s, k in sizes.items()], "source_key string, source_size long, target double"), 3)
+        tilts = dict(map(tuple, found.collect()))
+        assert tilts.keys() == lengths.keys()
+        for source, of_size in lengths.items():
+            size, n_docs = (np.array(list(x), float) for x in (of_size.keys(), of_size.values()))
+            low, high = -50.0, 50.0
+            for _ in range(200):
+                tilt = (low + high) / 2
+                with np.errstate(over="ignore"):
+                    words = (n_docs * size * 3 / (1 + 2 * np.exp(-tilt * size))).sum()
+                low, high = (tilt, high) if words < part * sizes[source] else (low, tilt)
+            assert tilts[source] == pytest.approx(tilt, rel=1e-3, abs=1e-6)
+
+
 def test_shards_are_gapless_and_grow_alone(docs):
     tree = sharding.cluster_tree()
     got = by_id(sharding.place_documents(docs, tree, sharding.add_shard(tree, 16)))
