@@ -71,6 +71,27 @@ def test_rows_without_a_key_see_nothing(spark):
         [(None, 1, None), (None, 2, None), (1, 1, None), (1, 2, 1), (1, None, None)], key=str)
 
 
+def moves(df):
+    """How often the plan sends rows to other tasks by their key."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_histories_of_ordinary_keys_move_once(spark):
+    rows = [(k, t, t) for k in range(300) for t in (1, DAY, 3 * DAY)]
+    seen = with_earlier(spark.createDataFrame(rows, "k long, t long, v long"), "k", "t", {"n": F.col("v")}, {"n": "sum"})
+    assert moves(seen) == 1
+    before = {1: None, DAY: 1, 3 * DAY: 1 + DAY}
+    assert sorted(map(tuple, seen.collect()), key=str) == sorted([(*r, before[r[1]]) for r in rows], key=str)
+
+
+def test_crowded_keys_have_the_same_history(spark):
+    df = spark.createDataFrame([r for r in made_up_ratings(5) if None not in r], schemas.RATINGS)
+    whole, blocks, mixed = (sorted(map(tuple, with_earlier(
+        df, "user_id", "rated_at", {"n": F.lit(1), "best": F.col("rating")}, {"n": "sum", "best": "max"}, crowded=users).collect()), key=str)
+        for users in ([], [1, 2, 3], [2]))
+    assert whole == blocks == mixed
+
+
 def test_peak_equals_a_count_per_second(spark):
     draw = random.Random(4)
     intervals = [(a, a + draw.choice([0, 3, 40])) for a in (draw.randint(DAY - 60, DAY + 60) for _ in range(40))]
