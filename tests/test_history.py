@@ -105,3 +105,8 @@ def test_peak_equals_a_count_per_second(spark):
         if peak:
             expected.add((day, peak, -at))
     assert found == expected
+
+
+def test_prior_history_moves_ratings_once_per_side(spark):
+    rows = [(k, (k * 7) % 300, 3.0, k) for k in range(300)]
+    assert moves(ratings_with_prior_history(spark.createDataFrame(rows, schemas.RATINGS))) == 2
