@@ -1,12 +1,10 @@
 """Gap-based sessionisation that never orders one key's whole history in one task.
 
-Rows are first split into sessions inside fixed time buckets per key (a window
-over one key's rows of one bucket). Each bucket is then summarised by its first
-and last time and its number of local sessions; a window over one key's bucket
-summaries (one row per active bucket, bounded by the time span, not by the
-volume) decides whether a bucket's first session continues the previous
-bucket's last one and numbers the sessions globally. Local sessions are finally
-merged by that number with an ordinary aggregate.
+Rows of a key that fall into the same bucket of time, no wider than the gap, always
+belong to the same session. So rows are first summed up per key and bucket, with
+partial aggregation on every task and no sort. A window over one key's buckets (bounded
+by the time span, not by the volume) then starts a session where a bucket follows the
+one before it by more than the gap, and the buckets of a session are merged.
 """
 
 from __future__ import annotations
@@ -18,32 +16,20 @@ from pyspark.sql import functions as F
 def sessionize(df: DataFrame, key: str, ts: str, gap: int, bucket_seconds: int = 86_400) -> DataFrame:
     """Sessions per ``key``: a new one starts where ``ts`` exceeds the previous
     row's ``ts`` by more than ``gap``. Returns ``key, session_start,
-    session_end, n_rows``. ``ts`` is an integer time; rows with NULL ``ts`` are
-    ignored.
+    session_end, n_rows``. ``ts`` is an integer time; rows with NULL ``ts`` or key are
+    ignored. Buckets are as wide as the gap allows, and at most ``bucket_seconds``.
     """
-    rows = (df.filter(F.col(ts).isNotNull())
-            .select(F.col(key).alias("_k"), F.col(ts).alias("_t"))
-            .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_seconds))))
-    in_bucket = Window.partitionBy("_k", "_b").orderBy("_t")
-    prev = F.lag("_t").over(in_bucket)
-    starts = F.when(prev.isNull() | (F.col("_t") - prev > gap), 1).otherwise(0)
-    local = (rows.withColumn("_new", starts)
-             # A range frame gives rows with equal times the same running count.
-             .withColumn("_i", F.sum("_new").over(in_bucket.rangeBetween(Window.unboundedPreceding, 0)))
-             .groupBy("_k", "_b", "_i")
-             .agg(F.min("_t").alias("_s"), F.max("_t").alias("_e"), F.count(F.lit(1)).alias("_n")))
-    buckets = local.groupBy("_k", "_b").agg(
-        F.min("_s").alias("_first"), F.max("_e").alias("_last"), F.max("_i").alias("_local"))
+    width = min(gap + 1, bucket_seconds)
+    # A given number of partitions keeps the window's tasks small; adaptive execution would merge them by compressed size.
+    places = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = (df.filter(F.col(ts).isNotNull() & F.col(key).isNotNull())
+               .groupBy(F.col(key).alias("_k"), F.floor(F.col(ts) / F.lit(width)).alias("_b"))
+               .agg(F.min(ts).alias("_s"), F.max(ts).alias("_e"), F.count(F.lit(1)).alias("_n"))
+               .repartition(places, "_k"))
     by_key = Window.partitionBy("_k").orderBy("_b")
-    prev_last = F.lag("_last").over(by_key)
-    cont = F.coalesce((F.col("_first") - prev_last) <= gap, F.lit(False)).cast("int")
-    buckets = (buckets.withColumn("_cont", cont)
-               .withColumn("_fresh", F.col("_local") - F.col("_cont"))
-               .withColumn("_offset", F.coalesce(F.sum("_fresh").over(
-                   by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    numbered = local.join(buckets.select("_k", "_b", "_cont", "_offset"), ["_k", "_b"]).withColumn(
-        "_sid", F.col("_offset") + F.col("_i") - F.col("_cont"))
-    return (numbered.groupBy("_k", "_sid")
+    starts = F.coalesce(F.col("_s") - F.lag("_e").over(by_key) > gap, F.lit(True)).cast("int")
+    return (buckets.withColumn("_new", starts).withColumn("_sid", F.sum("_new").over(by_key))
+            .groupBy("_k", "_sid")
             .agg(F.min("_s").alias("session_start"), F.max("_e").alias("session_end"),
                  F.sum("_n").alias("n_rows"))
             .select(F.col("_k").alias(key), "session_start", "session_end", "n_rows"))
