@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstat.session import materialize
+
 
 def sessionize(df: DataFrame, key: str, ts: str, gap: int, bucket_seconds: int = 86_400) -> DataFrame:
     """Sessions per ``key``: a new one starts where ``ts`` exceeds the previous
@@ -48,8 +50,9 @@ def peak_open(intervals: DataFrame, start: str, end: str) -> DataFrame:
     moments = F.transform(days, lambda d: F.struct(F.greatest(d * day, F.col(start)).alias("_t"), F.lit(0).alias("_step")))
     ends = F.array(F.struct(F.col(start).alias("_t"), F.lit(1).alias("_step")),
                    F.struct((F.col(end) + 1).alias("_t"), F.lit(-1).alias("_step")))
-    steps = (intervals.select(F.inline(F.concat(ends, moments)))
-             .groupBy("_t").agg(F.sum("_step").alias("_step")).withColumn("_day", F.floor(F.col("_t") / day)))
+    # Both the days and their seconds are summed from the steps, so the intervals are read once.
+    steps = materialize(intervals.select(F.inline(F.concat(ends, moments)))
+                        .groupBy("_t").agg(F.sum("_step").alias("_step")).withColumn("_day", F.floor(F.col("_t") / day)), "open_steps")
     left_open = (steps.groupBy("_day").agg(F.sum("_step").alias("_open"))
                  .select("_day", F.coalesce(F.sum("_open").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)),
                                             F.lit(0)).alias("_before")))

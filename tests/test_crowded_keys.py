@@ -18,3 +18,9 @@ def test_ratings_are_summed_up_before_sessions_are_ordered(spark):
     plan = plan_of(found)
     # What stands lower in the plan runs first.
     assert plan.rindex("Window") < plan.rindex("Aggregate")
+
+
+def test_sessions_are_found_once_for_the_daily_peaks(spark):
+    found = peak_concurrent_sessions(crowded_ratings(spark))
+    assert [tuple(r)[1:] for r in found.collect()] == [(2, 9_000)]
+    assert "session_start" not in plan_of(found)
