@@ -27,21 +27,29 @@ def ingest_ratings(stream: DataFrame, clean_path: str, quarantine_path: str, che
                         f"{checkpoint}/quarantine")
 
 
-def genre_counts(stream: DataFrame, genres: DataFrame) -> DataFrame:
-    """Running count and rating sum of valid events per genre (stream-static join)."""
-    valid = stream.filter(is_valid_event()).select("movie_id", "rating")
-    labels = genres.filter(F.col("genre").isNotNull() & F.col("movie_id").isNotNull())
-    return (valid.join(labels, "movie_id").groupBy("genre")
+def movie_counts(stream: DataFrame) -> DataFrame:
+    """Running count and rating sum of valid events per movie."""
+    return (stream.filter(is_valid_event()).groupBy("movie_id")
             .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("rating_sum")))
 
 
+def genre_counts(per_movie: DataFrame, genres: DataFrame) -> DataFrame:
+    """Count and rating sum per genre from those of the movies."""
+    labels = genres.filter(F.col("genre").isNotNull() & F.col("movie_id").isNotNull())
+    return (per_movie.join(labels, "movie_id").groupBy("genre")
+            .agg(F.sum("n_ratings").alias("n_ratings"), F.sum("rating_sum").alias("rating_sum")))
+
+
 def publish_genre_counts(stream: DataFrame, genres: DataFrame, out_path: str, checkpoint: str) -> None:
-    """Keep running totals in the checkpoint's state store and publish the full
-    table after each batch (complete output, overwritten per batch)."""
+    """Keep running totals per movie in the checkpoint's state store and publish the full
+    table of genres after each batch (complete output, overwritten per batch).
+
+    The ratings never meet the genres one by one, so a heavily rated movie is summed up
+    on every task. All totals follow the labels in ``genres`` at the time of the batch."""
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        genre_counts(batch, genres).write.mode("overwrite").parquet(out_path)
 
-    run_until_caught_up(genre_counts(stream, genres).writeStream.outputMode("complete").foreachBatch(publish),
+    run_until_caught_up(movie_counts(stream).writeStream.outputMode("complete").foreachBatch(publish),
                         checkpoint)
 
 

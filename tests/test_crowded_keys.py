@@ -1,7 +1,14 @@
 """Users and movies with a large share of all ratings do not gather in one task. Made-up ratings."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from reelstat import schemas
+from reelstat.operators.joins import equi_join
+from reelstat.plans import genres, movies, users
 from reelstat.plans.activity import peak_concurrent_sessions, user_rating_sessions
+from reelstat.plans.segments import user_tastes
+from reelstat.streaming.ratings import genre_counts, movie_counts
 
 
 def plan_of(df):
@@ -24,3 +31,10 @@ def test_sessions_are_found_once_for_the_daily_peaks(spark):
     found = peak_concurrent_sessions(crowded_ratings(spark))
     assert [tuple(r)[1:] for r in found.collect()] == [(2, 9_000)]
     assert "session_start" not in plan_of(found)
+
+
+def test_stream_keeps_totals_per_movie(spark):
+    per_movie = movie_counts(crowded_ratings(spark).withColumn("rated_at", F.lit(5)))
+    assert {r.movie_id: r.n_ratings for r in per_movie.collect()} == {0: 67, 1: 69, 2: 66}
+    labels = spark.createDataFrame([(1, "Drama"), (2, "Drama"), (2, "Comedy"), (2, None)], schemas.MOVIE_GENRES)
+    assert {r.genre: r.n_ratings for r in genre_counts(per_movie, labels).collect()} == {"Drama": 135, "Comedy": 66}
