@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.operators.aggregates import conditional_share
+from reelstat.operators.joins import salted_join
 from reelstat.operators.ranking import best_row, top_rows_with_ties
 from reelstat.plans.common import labelled, load, rated
 
@@ -54,8 +55,8 @@ def rating_zscores_per_user(ratings: DataFrame) -> DataFrame:
 
 
 def _rating_movie_candidates(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    return (rated(ratings).select("user_id", "movie_id", "rating")
-            .join(movies.select("movie_id", "title", "popularity"), "movie_id"))
+    return salted_join(rated(ratings).select("user_id", "movie_id", "rating"),
+                       movies.select("movie_id", "title", "popularity"), "movie_id")
 
 
 def user_best_worst_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -33,6 +33,15 @@ def test_sessions_are_found_once_for_the_daily_peaks(spark):
     assert "session_start" not in plan_of(found)
 
 
+@pytest.mark.parametrize("job", [
+    lambda r, g, m: users.user_best_worst_movies(r, m)])
+def test_ratings_of_a_heavily_rated_movie_are_joined_in_several_places(spark, job):
+    labels = spark.createDataFrame([(1, "Drama"), (2, "Drama")], schemas.MOVIE_GENRES)
+    catalogue = spark.createDataFrame([(1, "A title", "", "2001-01-01", 90.0, 0, 0, 1.0)], schemas.MOVIES)
+    found = job(crowded_ratings(spark), labels, catalogue)
+    assert "_salt" in found._jdf.queryExecution().analyzed().toString()
+
+
 def test_stream_keeps_totals_per_movie(spark):
     per_movie = movie_counts(crowded_ratings(spark).withColumn("rated_at", F.lit(5)))
     assert {r.movie_id: r.n_ratings for r in per_movie.collect()} == {0: 67, 1: 69, 2: 66}
