@@ -89,15 +89,13 @@ def user_favorite_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def user_genre_affinity(ratings: DataFrame, genres: DataFrame) -> DataFrame:
     """Per (user, genre): rating pairs, share of the user's pairs, mean rating.
 
-    Ratings are first reduced to one row per (user, movie) with a count and sum;
-    the share is a window over one user's genres, which is bounded by the number
-    of genres.
+    Most users rate a movie once, so the ratings meet the genres as they are and are
+    then summed up on every task. The share is a window over one user's genres, which
+    is bounded by the number of genres.
     """
-    per_pair = (rated(ratings).groupBy("user_id", "movie_id")
-                .agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum")))
-    g = (per_pair.join(labelled(genres), "movie_id")
+    g = (salted_join(rated(ratings).select("user_id", "movie_id", "rating"), labelled(genres), "movie_id")
          .groupBy("user_id", "genre")
-         .agg(F.sum("_n").alias("n_ratings"), F.sum("_sum").alias("_sum")))
+         .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("_sum")))
     total = F.sum("n_ratings").over(Window.partitionBy("user_id"))
     return g.select("user_id", "genre", "n_ratings",
                     (F.col("n_ratings") / total).alias("share"),
