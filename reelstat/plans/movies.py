@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelstat.functions.ratings import is_star
 from reelstat.operators.aggregates import conditional_share
+from reelstat.operators.joins import salted_join
 from reelstat.operators.ranking import global_top_k, number_rows
 from reelstat.plans.common import load, rated
 
@@ -136,8 +137,7 @@ def most_popular_movies(movies: DataFrame, k: int = 100) -> DataFrame:
 
 def ratings_with_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Each rating with its movie's title and popularity (inner join)."""
-    return (ratings.filter(F.col("movie_id").isNotNull())
-            .join(movies.select("movie_id", "title", "popularity"), "movie_id")
+    return (salted_join(ratings.filter(F.col("movie_id").isNotNull()), movies.select("movie_id", "title", "popularity"), "movie_id")
             .select("user_id", "movie_id", "rating", "rated_at", "title", "popularity"))
 
 
@@ -149,7 +149,7 @@ def rating_genre_facts(ratings: DataFrame, genres: DataFrame, movies: DataFrame)
     """
     catalogue = (genres.filter(F.col("movie_id").isNotNull())
                  .join(movies.select("movie_id", "title", "popularity"), "movie_id"))
-    return (ratings.filter(F.col("movie_id").isNotNull()).join(catalogue, "movie_id")
+    return (salted_join(ratings.filter(F.col("movie_id").isNotNull()), catalogue, "movie_id")
             .select("user_id", "movie_id", "rating", "rated_at", "genre", "title", "popularity"))
 
 
