@@ -159,8 +159,9 @@ def orphan_ratings_report(ratings: DataFrame, movies: DataFrame, genres: DataFra
     The log is first cut to the rows of uncatalogued movies (an anti-join with
     the catalogue's ids), so the distinct-user count only shuffles those rows.
     """
-    catalogued = movies.select("movie_id").distinct()
-    orphan_rows = ratings.filter(F.col("movie_id").isNotNull()).join(catalogued, "movie_id", "left_anti")
+    catalogued = movies.select("movie_id").distinct().withColumn("_known", F.lit(True))
+    named = ratings.filter(F.col("movie_id").isNotNull()).select("movie_id", "user_id")
+    orphan_rows = salted_join(named, catalogued, "movie_id", "left").filter(F.col("_known").isNull())
     orphans = (orphan_rows.groupBy("movie_id")
                .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users")))
     genre_ids = genres.select("movie_id").distinct().withColumn("in_genres", F.lit(True))

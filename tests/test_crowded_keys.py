@@ -37,7 +37,8 @@ def test_sessions_are_found_once_for_the_daily_peaks(spark):
     lambda r, g, m: users.user_best_worst_movies(r, m),
     lambda r, g, m: users.user_genre_affinity(r, g),
     lambda r, g, m: movies.ratings_with_titles(r, m),
-    lambda r, g, m: movies.rating_genre_facts(r, g, m)])
+    lambda r, g, m: movies.rating_genre_facts(r, g, m),
+    lambda r, g, m: movies.orphan_ratings_report(r, m, g)])
 def test_ratings_of_a_heavily_rated_movie_are_joined_in_several_places(spark, job):
     labels = spark.createDataFrame([(1, "Drama"), (2, "Drama")], schemas.MOVIE_GENRES)
     catalogue = spark.createDataFrame([(1, "A title", "", "2001-01-01", 90.0, 0, 0, 1.0)], schemas.MOVIES)
