@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstat.operators.joins import salted_join
 from reelstat.plans.common import labelled, load, rated
 from reelstat.session import materialize, scratch_path
 
@@ -23,11 +24,10 @@ MAX_ROUNDS = 200
 def user_tastes(ratings: DataFrame, genres: DataFrame) -> DataFrame:
     """``user_id, taste``: a map from genre to the share of the user's rating-genre pairs, without
     genres of share 0. Labels that differ in case or outer spaces are one genre."""
-    per_pair = rated(ratings).groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("_n"))
     labels = (labelled(genres).groupBy("movie_id", F.lower(F.trim("genre")).alias("genre"))
               .agg(F.count(F.lit(1)).alias("_copies")))
-    counts = (per_pair.join(labels, "movie_id").groupBy("user_id", "genre")
-              .agg(F.sum(F.col("_n") * F.col("_copies")).alias("_n")))
+    counts = (salted_join(rated(ratings).select("user_id", "movie_id"), labels, "movie_id").groupBy("user_id", "genre")
+              .agg(F.sum("_copies").alias("_n")))
     # A user has at most one entry per genre.
     return (counts.groupBy("user_id")
             .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("genre", "_n")))).alias("_counts"), F.sum("_n").alias("_all"))
