@@ -16,6 +16,7 @@ from reelstat.functions.calendar import utc_day
 from reelstat.functions.ratings import is_valid_event
 from reelstat.functions.dates import release_year
 from reelstat.operators.aggregates import group_collect, mean_of_means, percentage
+from reelstat.operators.joins import salted_join
 from reelstat.operators.ranking import best_row, top_k_per_group, top_rows_with_ties
 from reelstat.plans.common import labelled, load, per_movie_rating_totals, rated
 
@@ -68,8 +69,7 @@ def genre_year_rating_trends(ratings: DataFrame, genres: DataFrame, movies: Data
 
 def genre_pairs(ratings: DataFrame, genres: DataFrame) -> DataFrame:
     """Every rating with a rating value paired with every labelled genre row of its movie."""
-    return (rated(ratings).select("user_id", "movie_id", "rating")
-            .join(labelled(genres), "movie_id"))
+    return salted_join(rated(ratings).select("user_id", "movie_id", "rating"), labelled(genres), "movie_id")
 
 
 def genre_top_raters(ratings: DataFrame, genres: DataFrame, movies: DataFrame) -> DataFrame:
