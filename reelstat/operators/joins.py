@@ -1,8 +1,8 @@
 """Equi-joins with a selectable physical strategy and skew handling.
 
 ``auto`` leaves the choice to Catalyst and adaptive execution, which broadcast a
-side whose measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and
-split skewed partitions of sort-merge joins at run time. The other strategies
+side whose measured size is under ``spark.sql.autoBroadcastJoinThreshold``; should
+both sides be shuffled, hot keys are split as in ``salted``. The other strategies
 pin the plan:
 
 - ``broadcast``: ship the small side whole to every task; the large side is not
@@ -145,7 +145,8 @@ def equi_join(left: DataFrame, right: DataFrame, on, how: str = "inner", strateg
         raise ValueError(f"unknown join strategy {strategy!r}; expected one of {STRATEGIES}")
     keys = _keys(on)
     if strategy == "auto":
-        return left.join(right, keys, how)
+        return (salted_join(left, right, keys, how, buckets=salt_buckets, min_fraction=hot_fraction)
+                if how in ("inner", "left") else left.join(right, keys, how))
     if strategy == "shuffle":
         strategy = "merge"
     if strategy == "broadcast":

@@ -40,7 +40,8 @@ def test_sessions_are_found_once_for_the_daily_peaks(spark):
     lambda r, g, m: movies.rating_genre_facts(r, g, m),
     lambda r, g, m: movies.orphan_ratings_report(r, m, g),
     lambda r, g, m: user_tastes(r, g),
-    lambda r, g, m: genres.genre_top_raters(r, g, m)])
+    lambda r, g, m: genres.genre_top_raters(r, g, m),
+    lambda r, g, m: equi_join(r, g, "movie_id")])
 def test_ratings_of_a_heavily_rated_movie_are_joined_in_several_places(spark, job):
     labels = spark.createDataFrame([(1, "Drama"), (2, "Drama")], schemas.MOVIE_GENRES)
     catalogue = spark.createDataFrame([(1, "A title", "", "2001-01-01", 90.0, 0, 0, 1.0)], schemas.MOVIES)
