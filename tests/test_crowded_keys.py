@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelstat import schemas
 from reelstat.operators.joins import equi_join
-from reelstat.plans import genres, movies, users
+from reelstat.plans import genres, models, movies, users
 from reelstat.plans.activity import peak_concurrent_sessions, user_rating_sessions
 from reelstat.plans.segments import user_tastes
 from reelstat.streaming.ratings import genre_counts, movie_counts
@@ -54,3 +54,18 @@ def test_stream_keeps_totals_per_movie(spark):
     assert {r.movie_id: r.n_ratings for r in per_movie.collect()} == {0: 67, 1: 69, 2: 66}
     labels = spark.createDataFrame([(1, "Drama"), (2, "Drama"), (2, "Comedy"), (2, None)], schemas.MOVIE_GENRES)
     assert {r.genre: r.n_ratings for r in genre_counts(per_movie, labels).collect()} == {"Drama": 135, "Comedy": 66}
+
+
+def test_users_are_not_asked_for_the_candidates_of_the_most_active(spark, monkeypatch):
+    from pyspark.ml.recommendation import ALSModel
+
+    asked = []
+    recommend = ALSModel.recommendForUserSubset
+    monkeypatch.setattr(ALSModel, "recommendForUserSubset",
+                        lambda model, some, n: asked.append((some.count(), n)) or recommend(model, some, n))
+    seen = {user: 60 if user < 4 else 2 for user in range(60)}
+    ratings = spark.createDataFrame([(u, (u + m) % 90, 1.0 + m % 4, m) for u, n in seen.items() for m in range(n)], schemas.RATINGS)
+    found = models.als_rating_recommendations(ratings, k=3, max_iter=1).groupBy("user_id").count().collect()
+    assert {r.user_id: r["count"] for r in found} == dict.fromkeys(seen, 3)
+    assert sum(users for users, _ in asked) == 60
+    assert sum(users * n for users, n in asked) <= sum(3 + 4 * n for n in seen.values())
