@@ -54,14 +54,13 @@ def ratings_stream_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "ratings_stream_dedup")
     stream = stream_landed_table(spark, data_dir, "ratings")
     rating_stream.dedup_ratings(stream, f"{out}/distinct", f"{out}/_checkpoint")
-    return _read_output(spark, f"{out}/distinct", schemas.RATINGS)
+    return _read_output(spark, f"{out}/distinct", schemas.RATINGS).select(*schemas.RATING_COLUMNS)
 
 
 def ratings_stream_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "ratings_stream_sessions")
     rating_stream.publish_visits(stream_landed_table(spark, data_dir, "ratings"), f"{out}/visits", f"{out}/_checkpoint")
-    return _read_output(spark, f"{out}/visits", "user_id bigint, session_start bigint, session_end bigint, "
-                                                "n_ratings bigint, n_movies bigint, mean_rating double")
+    return _read_output(spark, f"{out}/visits", rating_stream.VISIT_FIELDS)
 
 
 def movie_csv_stream_load_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from reelstat import schemas
 from reelstat.functions.ratings import invalid_reason, is_valid_event
 from reelstat.streaming.sources import run_until_caught_up
 
+RATING_FIELDS = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
+VISIT_FIELDS = "user_id bigint, session_start bigint, session_end bigint, n_ratings bigint, n_movies bigint, mean_rating double"
 
 def ingest_ratings(stream: DataFrame, clean_path: str, quarantine_path: str, checkpoint: str) -> None:
     """Append valid events to the clean table and invalid ones, with a reason, to
@@ -96,23 +98,49 @@ def latest_window_values(log: DataFrame) -> DataFrame:
                          (F.col("_l.rating_sum") / F.col("_l.n_ratings")).alias("mean_rating"))
 
 
+def _batch_folder(path: str, batch_id: int) -> str:
+    return f"{path}/batch={batch_id:012d}"
+
+
+def _batches(spark: SparkSession, path: str, schema: str, last: int) -> DataFrame:
+    """What the batches up to ``last`` have written, with their number in ``batch``."""
+    return spark.read.schema(f"{schema}, batch bigint").parquet(path).filter(F.col("batch") <= last)
+
+
 def dedup_ratings(stream: DataFrame, out_path: str, checkpoint: str, watermark: str | None = None) -> None:
     """Append each distinct event once; copies agree on all four columns (NULL
-    equals NULL). Seen events live in the checkpoint's state store.
-
-    Without ``watermark`` the state holds every distinct event ever seen, which is
-    exact; run it with the RocksDB state store (see ``session.RECOMMENDED_CONF``)
-    so that state lives on local disk rather than in executor memory. With a
-    watermark (e.g. ``"31 days"``), state older than the watermark is dropped,
-    bounding it by the lateness window; only events with a time can be
+    equals NULL).
+
+    Without ``watermark`` the output table itself tells which events were seen, however
+    long ago: a batch drops its own copies, looks up the rest in what earlier batches
+    wrote, and writes a folder of its own, which a replay of the batch rewrites. The
+    table then has the number of the ``batch`` as a further column. With a
+    watermark (e.g. ``"31 days"``), seen events live in the checkpoint's state store and
+    are dropped once older than the watermark, so no stored event is read again; only events with a time can be
     de-duplicated that way.
     """
     if watermark:
         rows = (stream.withColumn("_t", F.timestamp_seconds("rated_at")).withWatermark("_t", watermark)
                 .dropDuplicatesWithinWatermark(schemas.RATING_COLUMNS).drop("_t"))
-    else:
-        rows = stream.dropDuplicates(schemas.RATING_COLUMNS)
-    run_until_caught_up(rows.writeStream.format("parquet").option("path", out_path), checkpoint)
+        run_until_caught_up(rows.writeStream.format("parquet").option("path", out_path), checkpoint)
+        return
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(schemas.RATING_COLUMNS)
+        if batch_id:
+            # The stored events are only filtered by the batch, which Spark broadcasts if it is small.
+            stored = _batches(batch.sparkSession, out_path, RATING_FIELDS, batch_id - 1)
+            fresh = _matching(fresh, _matching(stored, fresh, "left_semi"), "left_anti")
+        fresh.write.mode("overwrite").parquet(_batch_folder(out_path, batch_id))
+
+    run_until_caught_up(stream.writeStream.foreachBatch(append), checkpoint)
+
+
+def _matching(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of events by all four columns, NULL equal to NULL."""
+    others = others.select([F.col(c).alias(f"_{c}") for c in schemas.RATING_COLUMNS])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in schemas.RATING_COLUMNS]
+    return rows.join(others, same, how)
 
 
 def rating_visits(stream: DataFrame, gap_seconds: int = 1800) -> DataFrame:
