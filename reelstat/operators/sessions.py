@@ -15,26 +15,51 @@ from pyspark.sql import functions as F
 from reelstat.session import materialize
 
 
-def sessionize(df: DataFrame, key: str, ts: str, gap: int, bucket_seconds: int = 86_400) -> DataFrame:
+def sessionize(df: DataFrame, key: str, ts: str, gap: int, bucket_seconds: int = 86_400,
+               total: str | None = None, members: str | None = None, once: bool = False) -> DataFrame:
     """Sessions per ``key``: a new one starts where ``ts`` exceeds the previous
     row's ``ts`` by more than ``gap``. Returns ``key, session_start,
-    session_end, n_rows``. ``ts`` is an integer time; rows with NULL ``ts`` or key are
-    ignored. Buckets are as wide as the gap allows, and at most ``bucket_seconds``.
+    session_end, n_rows``, and if asked for, ``total``: the sum of that column, and
+    ``n_members``: the distinct values of ``members``. ``ts`` is an integer time; rows with NULL ``ts`` or key are
+    ignored, and with ``once`` so are copies of a row. Buckets are as wide as the gap allows, and at most ``bucket_seconds``.
     """
     width = min(gap + 1, bucket_seconds)
     # A given number of partitions keeps the window's tasks small; adaptive execution would merge them by compressed size.
     places = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = (df.filter(F.col(ts).isNotNull() & F.col(key).isNotNull())
-               .groupBy(F.col(key).alias("_k"), F.floor(F.col(ts) / F.lit(width)).alias("_b"))
-               .agg(F.min(ts).alias("_s"), F.max(ts).alias("_e"), F.count(F.lit(1)).alias("_n"))
+    rows = (df.filter(F.col(ts).isNotNull() & F.col(key).isNotNull())
+            .withColumnRenamed(key, "_k").withColumn("_b", F.floor(F.col(ts) / F.lit(width))))
+    if once:
+        # Copies share a bucket, so they are found where the bucket is summed up.
+        rows = rows.repartition(places, "_k", "_b").distinct()
+    extra = [F.sum(total).alias("total")] if total else []
+    ends = [F.min(members).alias("_low"), F.max(members).alias("_high")] if members else []
+    buckets = (rows.groupBy("_k", "_b")
+               .agg(F.min(ts).alias("_s"), F.max(ts).alias("_e"), F.count(F.lit(1)).alias("_n"), *extra, *ends)
                .repartition(places, "_k"))
     by_key = Window.partitionBy("_k").orderBy("_b")
     starts = F.coalesce(F.col("_s") - F.lag("_e").over(by_key) > gap, F.lit(True)).cast("int")
-    return (buckets.withColumn("_new", starts).withColumn("_sid", F.sum("_new").over(by_key))
-            .groupBy("_k", "_sid")
-            .agg(F.min("_s").alias("session_start"), F.max("_e").alias("session_end"),
-                 F.sum("_n").alias("n_rows"))
-            .select(F.col("_k").alias(key), "session_start", "session_end", "n_rows"))
+    if total:
+        extra = [F.sum("total").alias("total")]
+    if members:
+        ends = [F.min("_low").alias("_low"), F.max("_high").alias("_high")]
+    found = (buckets.withColumn("_new", starts).withColumn("_sid", F.sum("_new").over(by_key))
+             .groupBy("_k", "_sid")
+             .agg(F.min("_s").alias("session_start"), F.max("_e").alias("session_end"),
+                  F.sum("_n").alias("n_rows"), *extra, *ends).drop("_sid"))
+    if members:
+        found = _count_members(materialize(found, "sessions"), rows, width, members)
+    return found.withColumnRenamed("_k", key)
+
+
+def _count_members(sessions: DataFrame, rows: DataFrame, width: int, members: str) -> DataFrame:
+    """Add ``n_members``. Only the rows of sessions with several members are read again; no session's rows are gathered."""
+    columns = [c for c in sessions.columns if c not in ("_low", "_high")]
+    several = F.coalesce(F.col("_low") < F.col("_high"), F.lit(False))
+    one = sessions.filter(~several).select(*columns, F.col("_low").isNotNull().cast("bigint").alias("n_members"))
+    places = F.sequence(F.floor(F.col("session_start") / width), F.floor(F.col("session_end") / width))
+    more = (rows.select("_k", "_b", members).join(sessions.filter(several).select(*columns, F.explode(places).alias("_b")), ["_k", "_b"])
+            .groupBy(*columns).agg(F.count_distinct(members).alias("n_members")))
+    return one.unionByName(more)
 
 
 def peak_open(intervals: DataFrame, start: str, end: str) -> DataFrame:

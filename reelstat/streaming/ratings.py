@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelstat import schemas
 from reelstat.functions.ratings import invalid_reason, is_valid_event
+from reelstat.operators.sessions import sessionize
 from reelstat.streaming.sources import run_until_caught_up
 
 RATING_FIELDS = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
@@ -143,26 +144,33 @@ def _matching(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
     return rows.join(others, same, how)
 
 
-def rating_visits(stream: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Each user's visits: valid events that follow each other by at most ``gap_seconds``, re-sent copies once.
-
-    There is no watermark, so an event of any age still extends a visit or joins two into one. The state
-    holds each visit's events, as a copy can only be told from a new event by them; a visit's events sit
-    in one row, and its length is what the gap allows."""
-    events = (stream.filter(is_valid_event())
-              .groupBy("user_id", F.session_window(F.timestamp_seconds("rated_at"), f"{gap_seconds} seconds"))
-              .agg(F.collect_set(F.struct("rated_at", "movie_id", "rating")).alias("_events")))
-    n_ratings = F.size("_events").cast("bigint")
-    stars = F.aggregate("_events.rating", F.lit(0.0), lambda total, rating: total + rating)
-    return events.select("user_id", F.array_min("_events.rated_at").alias("session_start"),
-                         F.array_max("_events.rated_at").alias("session_end"), n_ratings.alias("n_ratings"),
-                         F.size(F.array_distinct("_events.movie_id")).cast("bigint").alias("n_movies"),
-                         (stars / n_ratings).alias("mean_rating"))
+def rating_visits(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Each user's visits: valid events that follow each other by at most ``gap_seconds``, re-sent copies once."""
+    visits = sessionize(events.filter(is_valid_event()).select(*schemas.RATING_COLUMNS), "user_id", "rated_at", gap_seconds,
+                        total="rating", members="movie_id", once=True)
+    return visits.select("user_id", "session_start", "session_end", F.col("n_rows").alias("n_ratings"),
+                         F.col("n_members").alias("n_movies"), (F.col("total") / F.col("n_rows")).alias("mean_rating"))
 
 
 def publish_visits(stream: DataFrame, out_path: str, checkpoint: str, gap_seconds: int = 1800) -> None:
-    """Keep all visits in the checkpoint's state store and publish the whole table after each batch."""
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+    """Keep all visits and their events in the checkpoint folder and publish the whole table after each batch.
+
+    No event is too late: a batch finds the visits of its users anew from all their events, so an event of
+    any age extends a visit or joins two into one. Each batch writes folders of its own, which a replay
+    rewrites; a user's visits are those of the last batch with the user."""
+    events, visits = f"{checkpoint}/events", f"{checkpoint}/visits"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        (batch.filter(is_valid_event()).select(*schemas.RATING_COLUMNS)
+         .write.mode("overwrite").parquet(_batch_folder(events, batch_id)))
+        theirs = _batches(spark, events, RATING_FIELDS, batch_id)
+        if batch_id:
+            theirs = theirs.join(theirs.filter(F.col("batch") == batch_id).select("user_id").distinct(), "user_id", "left_semi")
+        rating_visits(theirs, gap_seconds).write.mode("overwrite").parquet(_batch_folder(visits, batch_id))
+        found = _batches(spark, visits, VISIT_FIELDS, batch_id)
+        if batch_id:
+            found = found.join(found.groupBy("user_id").agg(F.max("batch").alias("batch")), ["user_id", "batch"], "left_semi")
+        found.drop("batch").write.mode("overwrite").parquet(out_path)
 
-    run_until_caught_up(rating_visits(stream, gap_seconds).writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    run_until_caught_up(stream.writeStream.foreachBatch(publish), f"{checkpoint}/progress")

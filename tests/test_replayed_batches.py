@@ -5,7 +5,7 @@ import os
 import pytest
 
 from reelstat import schemas
-from reelstat.streaming.ratings import dedup_ratings
+from reelstat.streaming.ratings import dedup_ratings, publish_visits
 from reelstat.streaming.sources import stream_table
 
 FIRST = [(1, 10, 4.0, 0), (1, 10, 4.0, 0), (1, None, None, 50), (2, 20, 3.0, 100)]
@@ -14,6 +14,7 @@ SECOND = [(1, None, None, 50), (1, 10, 4.0, 0), (1, 11, 2.0, 1800), (1, 10, 5.0,
 
 @pytest.mark.parametrize("write, expected", [
     (dedup_ratings, {*FIRST, *SECOND}),
+    (publish_visits, {(1, 0, 3600, 3, 2, 11 / 3), (2, 100, 100, 1, 1, 3.0), (3, 7, 7, 1, 1, 1.0)}),
 ])
 def test_a_replayed_batch_changes_nothing(spark, scratch, write, expected):
     landing, out, checkpoint = (os.path.join(scratch, name) for name in ("in", "out", "checkpoint"))
