@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED_BYTES = 48 << 20
 # Bytes that a remembered piece takes beside its letters and ids: two objects and their place in the table.
 PIECE_OVERHEAD = 180
-# Texts that become one Arrow array at most, so that long texts don't add up.
+# Texts whose ids are held at once at most: they leave the worker before the next texts are cut.
 TEXTS_AT_ONCE = 256
+# Bytes of pieces merged at once at most, about; each takes some hundred bytes of arrays meanwhile.
+MERGED_AT_ONCE = 1 << 17
 NO_PAIR = 1 << 62
 NO_RANK = 1 << 40
 # Longer pieces are merged one by one.
@@ -99,9 +102,10 @@ class PieceMerger:
         self.known_bytes = 0
         # All ways to put a token together from two, left id * n_ids + right id, sorted, and the token's rank.
         self.n_ids = max(ranks.values()) + 2
-        pairs = sorted((ranks[t[:i]] * self.n_ids + ranks[t[i:]], rank) for t, rank in ranks.items()
-                       for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks)
-        self.pairs, self.pair_ranks = np.array(pairs or [(-1, 0)], np.int64).T.copy()
+        ways = ((ranks[t[:i]] * self.n_ids + ranks[t[i:]], rank) for t, rank in ranks.items()
+                for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks)
+        pairs = np.fromiter(chain([(-1, 0)], ways), np.dtype((np.int64, 2)))
+        self.pairs, self.pair_ranks = pairs[np.argsort(pairs[:, 0])].T.copy()
         self.letters = np.array([ranks[bytes([b])] for b in range(256)])
         self.letter_pairs = self._rank(self.letters[:, None], self.letters).ravel()
 
@@ -111,7 +115,7 @@ class PieceMerger:
         at[at == len(self.pairs)] = 0
         return np.where(self.pairs[at] == key, self.pair_ranks[at], NO_RANK)
 
-    def merge(self, pieces: list[bytes], width: int) -> list[bytes]:
+    def merge(self, pieces: Sequence[bytes], width: int) -> list[bytes]:
         """Packed ids of pieces of 2 to ``width`` bytes; ``width`` is a power of two."""
         n, none = len(pieces), self.n_ids - 1
         size = np.fromiter(map(len, pieces), np.int64, n)[:, None]
@@ -174,21 +178,23 @@ class PieceMerger:
             else:
                 by_width.setdefault(1 << (len(letters) - 1).bit_length(), []).append((piece, letters))
         for width, group in by_width.items():
-            self.known.update(zip([p for p, _ in group], self.merge([b for _, b in group], width)))
+            rows = MERGED_AT_ONCE // width
+            for i in range(0, len(group), rows):
+                found, letters = zip(*group[i:i + rows])
+                self.known.update(zip(found, self.merge(letters, width)))
         # A letter takes up to four bytes in memory.
         self.known_bytes += sum(PIECE_OVERHEAD + (len(p) if p.isascii() else 4 * len(p)) + len(self.known[p]) for p in new)
 
-    def encode(self, texts: pa.Array, split: regex.Pattern) -> pa.ListArray:
-        """The ids of each text, of whose pieces ``split`` finds one after the other."""
-        done = []
+    def encode(self, texts: pa.Array, split: regex.Pattern) -> Iterator[pa.ListArray]:
+        """The ids of each text, of whose pieces ``split`` finds one after the other, for some texts at a time."""
         for first in range(0, len(texts), TEXTS_AT_ONCE):
             found = [split.findall(text.as_py() or "") for text in texts[first:first + TEXTS_AT_ONCE]]
             self.learn(set().union(*found))
             packed = [b"".join(map(self.known.__getitem__, text)) for text in found]
             ends = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
             values = pa.array(np.frombuffer(b"".join(packed), np.int32))
-            done.append(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values))
-        return pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
+            del found, packed
+            yield pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
 
 
 def join_tokens(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
@@ -237,7 +243,7 @@ class ByteBpe:
         def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
             split, merger = regex.compile(pattern), _piece_merger(ranks_file.value)
             for texts in arrays:
-                yield merger.encode(texts, split)
+                yield from merger.encode(texts, split)
 
         return F.arrow_udf(run, "array<int>")(text)
 
@@ -261,7 +267,7 @@ class ByteBpe:
         def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
             split, merger, tokens = regex.compile(pattern), _piece_merger(ranks_file.value), _token_table(ranks_file.value)
             for texts in arrays:
-                ids = merger.encode(texts, split)
-                yield pa.StructArray.from_arrays([ids, join_tokens(ids, tokens)], names=["ids", "bytes"])
+                for ids in merger.encode(texts, split):
+                    yield pa.StructArray.from_arrays([ids, join_tokens(ids, tokens)], names=["ids", "bytes"])
 
         return F.arrow_udf(run, "struct<ids: array<int>, bytes: binary>")(text)

@@ -158,6 +158,22 @@ def test_tokens_are_joined_for_null_empty_and_sliced_lists():
             byte_bpe.join_tokens(pa.array([[0, unknown]], pa.list_(pa.int32())), tokens)
 
 
+def test_ids_leave_in_small_arrays_and_merges_are_bounded(monkeypatch):
+    """Made-up texts of many different words, whose ids together would take much memory."""
+    with open(byte_bpe.os.path.join(byte_bpe.os.environ["TOKENIZER_DIR"], byte_bpe.DEFAULT_RANK_FILE), "rb") as f:
+        merger = byte_bpe.PieceMerger(byte_bpe.read_ranks(f.read()))
+    merged, merge = [], merger.merge
+    monkeypatch.setattr(merger, "merge", lambda pieces, width: merged.append(len(pieces) * width) or merge(pieces, width))
+    texts = [" ".join(f"{chr(97 + i % 26)}q{chr(97 + j % 26)}xz{chr(97 + j // 26)}{'vw' * (i % 7)}" for j in range(100)) for i in range(600)]
+    parts = list(merger.encode(pa.array(texts), byte_bpe.regex.compile(byte_bpe.SPLIT_PATTERN)))
+    assert [len(part) for part in parts] == [256, 256, 88]
+    assert len(merged) > 3 and max(merged) <= byte_bpe.MERGED_AT_ONCE
+    for i in (0, 255, 256, 599):
+        pieces = byte_bpe.regex.findall(byte_bpe.SPLIT_PATTERN, texts[i])
+        expected = [x for piece in pieces for x in byte_bpe.merge_piece(piece.encode(), merger.ranks)]
+        assert parts[i // 256][i % 256].as_py() == expected
+
+
 def test_tokens_equal_the_reference_encoder_and_decode(spark, docs, texts):
     bpe = byte_bpe.ByteBpe(spark)
     with open(byte_bpe.os.path.join(byte_bpe.os.environ["TOKENIZER_DIR"], byte_bpe.DEFAULT_RANK_FILE), "rb") as f:
